@@ -79,3 +79,23 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "place") ->
         *columns,
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias(name),
     )
+
+
+def number_file_lines(positioned: DataFrame, name: str = "seq") -> DataFrame:
+    """Number lines by their position in the concatenation of files in name order.
+
+    ``positioned`` has the columns of ``sources.files.positioned_lines``. A
+    split is read by one task, so the rows of one (file, block) have
+    consecutive ids; each block's offset is the number of lines in the blocks
+    before it. Only the block table (one row per file split) is ordered as a
+    whole; the lines themselves are never sorted or gathered.
+    """
+    blocks = positioned.groupBy("file", "block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("row").alias("_first")
+    )
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = positioned.join(blocks, ["file", "block"])
+    return joined.select(
+        (F.col("_before") + F.col("row") - F.col("_first") + 1).cast("bigint").alias(name), "line"
+    )
