@@ -48,3 +48,13 @@ def stale_files(files: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS
     return files.where(age_us > F.lit(max_age_seconds * 1_000_000)).select(
         "file_id", "path", "modified_at", F.floor(age_us / F.lit(1_000_000)).cast("bigint").alias("age_s")
     )
+
+
+def delivery_lag_by_collector(files: DataFrame) -> DataFrame:
+    """Per collecting node: files, and the mean and largest delay from modification to arrival in seconds."""
+    lag_s = (F.unix_micros("arrived_at") - F.unix_micros("modified_at")) / F.lit(1_000_000)
+    return files.groupBy("collector").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.avg(lag_s).alias("mean_lag_s"),
+        F.max(lag_s).alias("max_lag_s"),
+    )

@@ -129,3 +129,14 @@ def late_records(records: DataFrame, files: DataFrame, lag_seconds: int = 3600)
     return joined.where(delay_us > F.lit(lag_seconds * 1_000_000)).select(
         "file_id", "line_no", "date", F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_s")
     )
+
+
+def status_by_collector(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows per collecting node and status; files put directly into the root have a null collector.
+
+    Lines are counted per (file, status) before the join, so the join sees
+    at most five rows per file instead of every line.
+    """
+    per_file = classify_lines(lines).groupBy("file_id", "status").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_file.join(files.select("file_id", "collector"), "file_id")
+    return joined.groupBy("collector", "status").agg(F.sum("n").alias("n"))

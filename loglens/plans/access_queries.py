@@ -311,3 +311,17 @@ def approx_top_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_host_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of the per-host record counts."""
     return approx.approx_count_quantiles(_host_counts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality by source
+
+STATUS_BY_COLLECTOR_SQL = f"""
+SELECT f.collector, s.status, count(*) AS n
+FROM ({LINE_STATUS_SQL}) s JOIN log_files f ON f.file_id = s.file_id
+GROUP BY ALL
+"""
+
+
+def status_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines per collecting node and validation status."""
+    return records.status_by_collector(access_lines(spark, tables_dir), log_files(spark, tables_dir))

@@ -26,6 +26,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.ranking import number_file_lines
+from loglens.session import build_session
 from loglens.sources.files import positioned_lines, scan_text
 
 DEFAULT_OUTPUTS = 4
@@ -89,7 +90,7 @@ def main(argv: list[str] | None = None) -> None:
     if len(args) not in (2, 3):
         raise ValueError("usage: compact INPUT_DIR OUTPUT_DIR [N] [--ordered]")
     n = int(args[2]) if len(args) == 3 else DEFAULT_OUTPUTS
-    spark = SparkSession.builder.appName("compact_files").getOrCreate()
+    spark = build_session("compact_files")
     job = compact_files_ordered if ordered else compact_files
     job(spark, args[0], args[1], n)
 

@@ -50,3 +50,16 @@ WHERE epoch_us((SELECT max(modified_at) FROM log_files)) - epoch_us(modified_at)
 def stale_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files a stream with a seven-day maximum file age would skip."""
     return files.stale_files(log_files(spark, tables_dir))
+
+
+DELIVERY_LAG_BY_COLLECTOR_SQL = """
+SELECT collector, count(*) AS n_files,
+       avg((epoch_us(arrived_at) - epoch_us(modified_at)) / 1000000) AS mean_lag_s,
+       max((epoch_us(arrived_at) - epoch_us(modified_at)) / 1000000) AS max_lag_s
+FROM log_files GROUP BY collector
+"""
+
+
+def delivery_lag_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files per collecting node with mean and largest delay from writing to arrival."""
+    return files.delivery_lag_by_collector(log_files(spark, tables_dir))

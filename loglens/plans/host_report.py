@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import formats
 from loglens.operators import hosts, records
+from loglens.session import build_session
 from loglens.sinks.text import write_single_file, write_sorted_lines
 from loglens.sources.files import scan_text
 
@@ -69,7 +70,7 @@ def run(spark: SparkSession, input_path: str, threshold: int, output: str) -> Da
 
 def main(argv: list[str] | None = None) -> None:
     input_path, threshold, output = parse_arguments(list(sys.argv[1:] if argv is None else argv))
-    spark = SparkSession.builder.appName("host_report").getOrCreate()
+    spark = build_session("host_report")
     run(spark, input_path, threshold, output)
 
 

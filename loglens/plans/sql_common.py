@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect).
+"""Shared fragments of the equivalent SQL (DuckDB dialect).
 
 Lists are 1-based in DuckDB, so record field ``i`` (0-based) is ``f[i + 1]``.
 """

@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import text
+from loglens.session import build_session
 from loglens.sources.files import scan_text
 
 
@@ -39,7 +40,7 @@ def run(spark: SparkSession, input_path: str, threshold: int, show: bool = True)
 
 def main(argv: list[str] | None = None) -> None:
     input_path, threshold = parse_arguments(list(sys.argv[1:] if argv is None else argv))
-    spark = SparkSession.builder.appName("word_chars").getOrCreate()
+    spark = build_session("word_chars")
     run(spark, input_path, threshold)
 
 

@@ -1,4 +1,4 @@
-"""Each table query against its reference SQL, on the sf0.01 tables and on the odd copy."""
+"""Each table query against its equivalent SQL, on the sf0.01 tables and on the odd copy."""
 
 import os
 
@@ -47,11 +47,13 @@ CASES = [
     (FQ.skipped_files, FQ.SKIPPED_FILES_SQL),
     (FQ.min_file_size, FQ.MIN_FILE_SIZE_SQL),
     (FQ.stale_files, FQ.STALE_FILES_SQL),
+    (A.status_by_collector, A.STATUS_BY_COLLECTOR_SQL),
+    (FQ.delivery_lag_by_collector, FQ.DELIVERY_LAG_BY_COLLECTOR_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, folder, query, sql):
+def test_query_matches_equivalent_sql(spark, folder, query, sql):
     tables = os.path.join(tables_root(), folder)
     assert_matches_sql(query(spark, tables), tables, sql)

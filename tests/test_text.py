@@ -24,7 +24,7 @@ def test_tokens(spark, line, tokens):
     assert got == tokens
 
 
-# The word list of the original application's sample input, one line per row.
+# A short word list: nine lines of lower-case words, the last one empty.
 SAMPLE = [
     "one two three",
     "one apple banana",
