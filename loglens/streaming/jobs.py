@@ -232,33 +232,46 @@ def start_late_records(
     """Valid records dated before the watermark at their file's arrival.
 
     The watermark of a batch is the latest event time of all earlier batches
-    minus ``delay_seconds``. Each batch's latest event time is stored beside
-    the checkpoint (``<checkpoint_dir>/event_time_max``), keyed by batch id,
-    so a replayed batch sees the same watermark. One file per micro-batch
-    makes the watermark advance file by file.
+    minus ``delay_seconds``. After each batch the running latest event time
+    is stored beside the checkpoint (``<checkpoint_dir>/event_time_max``,
+    one row per batch id), so a batch reads one row of state and a replayed
+    batch sees the same watermark. One file per micro-batch makes the
+    watermark advance file by file.
     """
     state_dir = checkpoint_dir.rstrip("/") + "/event_time_max"
     timed = records.with_event_time(stream_records(spark, input_dir, max_files_per_trigger=1))
+    state_schema = "max_us bigint"
+
+    # Running maxima this process has written, by batch id; after a restart the
+    # previous batch's value is read back from the state folder instead.
+    known: dict[int, int | None] = {}
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        previous = None
+        if batch_id - 1 in known:
+            previous = known[batch_id - 1]
+        elif batch_id > 0:
+            prior = session.read.schema(state_schema).parquet(results.batch_folder(state_dir, batch_id - 1))
+            previous = prior.select(F.max("max_us")).scalar()
         batch.persist()
         try:
-            previous = None
-            try:
-                prior = session.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
-                previous = prior.select(F.max("max_us")).scalar()
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
-            if previous is not None:
+            if previous is None:
+                watermark = F.lit(None).cast("timestamp")
+                late = batch.where(F.lit(False))
+            else:
                 watermark_us = previous - delay_seconds * 1_000_000
-                late = batch.where(F.unix_micros("event_time") < F.lit(watermark_us)).select(
-                    "path", "date", F.timestamp_micros(F.lit(watermark_us)).alias("watermark")
-                )
-                results.write_batch(late, result_dir, batch_id)
-            newest = batch.agg(F.max(F.unix_micros("event_time")).alias("max_us"))
+                watermark = F.timestamp_micros(F.lit(watermark_us))
+                late = batch.where(F.unix_micros("event_time") < F.lit(watermark_us))
+            results.write_batch(late.select("path", "date", watermark.alias("watermark")), result_dir, batch_id)
+            newest = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).select(
+                F.greatest(F.col("m"), F.lit(previous).cast("bigint")).alias("max_us")
+            )
+            newest = newest.persist()
             results.write_batch(newest, state_dir, batch_id)
+            known.clear()
+            known[batch_id] = newest.select("max_us").first()["max_us"]
+            newest.unpersist()
         finally:
             batch.unpersist()
 
