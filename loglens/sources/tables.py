@@ -9,20 +9,38 @@ LOG_FILES = "log_files"
 TEXT_LINES = "text_lines"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
 
+    A small table stored as one or two row groups is otherwise parsed by one
+    or two tasks. Large inputs already have many more splits than slots, so
+    for them this is a no-op and adds no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
-def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """A table of the folder; ``spread_small=False`` keeps the scan's own partitions and row order."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_small else df
+
+
+def access_lines(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
     """Raw log lines: ``file_id``, ``line_no``, ``line``."""
-    return read_table(spark, tables_dir, ACCESS_LINES)
+    return read_table(spark, tables_dir, ACCESS_LINES, spread_small)
 
 
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inventory of delivered files: ``file_id``, ``path``, ``size_bytes``, ``modified_at``, ..."""
-    return read_table(spark, tables_dir, LOG_FILES)
+    """Inventory of delivered files: ``file_id``, ``path``, ``size_bytes``, ``modified_at``, ...
+
+    One row per file, so it is never spread.
+    """
+    return read_table(spark, tables_dir, LOG_FILES, spread_small=False)
 
 
-def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def text_lines(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
     """Plain-text lines: ``doc_id``, ``line_no``, ``line``."""
-    return read_table(spark, tables_dir, TEXT_LINES)
+    return read_table(spark, tables_dir, TEXT_LINES, spread_small)
