@@ -138,3 +138,13 @@ def user_ip_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("user_ip").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("users")
     )
+
+
+def count_first(counts: DataFrame) -> DataFrame:
+    """Host counts with the count as the leading column (``n``, ``dst_host``)."""
+    return counts.select("n", "dst_host")
+
+
+def rank_hosts(counts: DataFrame) -> DataFrame:
+    """Every host with its place: count descending, then host ascending (``place``, ``dst_host``, ``n``)."""
+    return number_rows(counts, ranking_order(), "place").select("place", "dst_host", "n")

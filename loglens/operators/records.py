@@ -140,3 +140,34 @@ def status_by_collector(lines: DataFrame, files: DataFrame) -> DataFrame:
     per_file = classify_lines(lines).groupBy("file_id", "status").agg(F.count(F.lit(1)).alias("n"))
     joined = per_file.join(files.select("file_id", "collector"), "file_id")
     return joined.groupBy("collector", "status").agg(F.sum("n").alias("n"))
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """Lines that do not contain the header marker."""
+    return lines.where(~R.is_header("line"))
+
+
+def drop_malformed(lines: DataFrame) -> DataFrame:
+    """Non-header lines with enough fields to hold a record."""
+    split = with_fields(drop_headers(lines))
+    return split.where(F.size("_fields") >= R.MIN_FIELDS).select(*lines.columns)
+
+
+def drop_blank_hosts(lines: DataFrame) -> DataFrame:
+    """Lines whose host field exists and holds a character above U+0020."""
+    split = with_fields(lines)
+    return split.where(R.has_visible_char(R.field("_fields", "dst_host"))).select(*lines.columns)
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Every line's fields (``fields``), trailing empty fields dropped, after the passthrough columns."""
+    return with_fields(lines).select(*_passthrough(lines), F.col("_fields").alias("fields"))
+
+
+def lenient_fields(lines: DataFrame) -> DataFrame:
+    """The six record fields of every line, a missing field given as an empty string."""
+    split = with_fields(lines)
+    return split.select(
+        *_passthrough(lines),
+        *[F.coalesce(R.field("_fields", name), F.lit("")).alias(name) for name in R.RECORD_FIELDS],
+    )

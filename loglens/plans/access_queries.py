@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import approx, hosts, records
-from loglens.plans.sql_common import EVENT_TIME_SQL, LINE_STATUS_SQL, VALID_RECORDS_SQL
+from loglens.plans.sql_common import EVENT_TIME_SQL, LINE_STATUS_SQL, SPLIT_LINES_SQL, VALID_RECORDS_SQL
 from loglens.sources.tables import access_lines, log_files
 
 # Threshold of the host ranking queries: a host needs more than this many records.
@@ -325,3 +325,77 @@ GROUP BY ALL
 def status_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines per collecting node and validation status."""
     return records.status_by_collector(access_lines(spark, tables_dir), log_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- single steps of the parser
+
+DROP_HEADERS_SQL = "SELECT file_id, line_no, line FROM access_lines WHERE NOT contains(line, 'TIME_STAMP')"
+
+
+def drop_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines without the header marker."""
+    return records.drop_headers(access_lines(spark, tables_dir))
+
+
+DROP_MALFORMED_SQL = f"SELECT file_id, line_no, line FROM ({SPLIT_LINES_SQL}) s WHERE NOT contains(line, 'TIME_STAMP') AND len(f) >= 13"
+
+
+def drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-header raw lines with at least 13 fields."""
+    return records.drop_malformed(access_lines(spark, tables_dir))
+
+
+DROP_BLANK_HOSTS_SQL = rf"SELECT file_id, line_no, line FROM ({SPLIT_LINES_SQL}) s WHERE regexp_matches(coalesce(f[11], ''), '[^\x00-\x20]')"
+
+
+def drop_blank_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines whose host field is present and not blank."""
+    return records.drop_blank_hosts(access_lines(spark, tables_dir))
+
+
+SPLIT_FIELDS_SQL = f"SELECT file_id, line_no, f AS fields FROM ({SPLIT_LINES_SQL}) s"
+
+
+def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of every raw line."""
+    return records.split_lines(access_lines(spark, tables_dir))
+
+
+NULL_TO_EMPTY_SQL = f"""
+SELECT file_id, line_no, coalesce(f[1], '') AS date, coalesce(f[9], '') AS server_ip, coalesce(f[4], '') AS user_id,
+       coalesce(f[13], '') AS user_ip, coalesce(f[11], '') AS dst_host, coalesce(f[12], '') AS dst_param
+FROM ({SPLIT_LINES_SQL}) s
+"""
+
+
+def null_to_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six record fields of every raw line, missing fields as empty strings."""
+    return records.lenient_fields(access_lines(spark, tables_dir))
+
+
+FORMAT_RECORD_SQL = f"""
+SELECT file_id, line_no, concat_ws(',', date, server_ip, user_id, user_ip, dst_host, dst_param) AS record
+FROM ({VALID_RECORDS_SQL}) v
+"""
+
+
+def format_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid record as comma-joined text."""
+    return records.record_lines(_records(spark, tables_dir))
+
+
+COUNT_FIRST_SQL = f"SELECT n, dst_host FROM ({HOST_COUNTS_SQL}) c"
+
+
+def count_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hosts.count_first(_host_counts(spark, tables_dir))
+
+
+RANK_HOSTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, dst_host) AS INTEGER) AS place, dst_host, n FROM ({HOST_COUNTS_SQL}) c
+"""
+
+
+def rank_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every host with its place in the ranking."""
+    return hosts.rank_hosts(_host_counts(spark, tables_dir))

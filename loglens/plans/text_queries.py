@@ -105,3 +105,19 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words with at least the threshold of tokens, with their counts."""
     return approx.approx_frequent_words(_lines(spark, tables_dir), FREQUENT_THRESHOLD)
+
+
+WORDS_AT_LEAST_SQL = FREQUENT_WORDS_SQL
+
+
+def words_at_least(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words with at least the threshold of tokens (the threshold counts)."""
+    return frequent_words(spark, tables_dir)
+
+
+CHAR_COUNTS_SQL = FREQUENT_WORD_CHARS_SQL
+
+
+def char_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Character counts over the distinct frequent words, each word once."""
+    return text.char_counts(text.frequent_words(text.word_counts(_lines(spark, tables_dir)), FREQUENT_THRESHOLD))

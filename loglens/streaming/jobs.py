@@ -65,12 +65,14 @@ def start_ingest(
     interval: str = MICRO_BATCH_INTERVAL,
     preview_rows: int = PREVIEW_ROWS,
     max_files_per_trigger: int | None = None,
+    preview_dir: str | None = None,
 ) -> StreamingQuery:
     """Write each valid line of every new file as a six-field text record.
 
     Header, short and blank-host lines are dropped. Each micro-batch prints
-    its first ``preview_rows`` records and writes its records as text under
-    ``output_dir/batch_id=<id>``.
+    its first ``preview_rows`` records (also kept under
+    ``preview_dir/batch_id=<id>`` when given) and writes its records as text
+    under ``output_dir/batch_id=<id>``.
     """
     lines = records.record_lines(stream_records(spark, input_dir, max_files_per_trigger)).select("record")
 
@@ -78,7 +80,11 @@ def start_ingest(
         batch.persist()
         try:
             if preview_rows:
-                batch.show(preview_rows, truncate=False)
+                head = batch.limit(preview_rows).persist()
+                head.show(preview_rows, truncate=False)
+                if preview_dir:
+                    results.write_batch(head, preview_dir, batch_id)
+                head.unpersist()
             results.write_batch(batch, output_dir, batch_id, fmt="text")
         finally:
             batch.unpersist()
@@ -86,6 +92,11 @@ def start_ingest(
     return _start(lines, emit, checkpoint_dir, available_now, interval)
 
 
+def read_preview(spark: SparkSession, preview_dir: str) -> DataFrame:
+    """Records the ingest job printed, with the batch that printed them (``batch_id``, ``record``)."""
+    return results.read_log(spark, preview_dir, "record string, batch_id bigint").select("batch_id", "record")
+
+
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     """All records written by the ingest job (``record``)."""
     return results.read_log(spark, output_dir, "value string, batch_id bigint", fmt="text").select(
@@ -356,3 +367,34 @@ def start_first_file_per_mtime(
 
 def read_first_file_per_mtime(spark: SparkSession, result_dir: str) -> DataFrame:
     return results.read_latest(spark, result_dir, ["modified_at"]).select("modified_at", "n_files", "path")
+
+
+# ------------------------------------------------------------------ landing tables
+
+
+def _start_file_sink(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start(table_dir)
+
+
+def start_lines_to_table(
+    spark: SparkSession, input_dir: str, table_dir: str, checkpoint_dir: str,
+    available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Land every line of every new file, with its relative path, in a parquet table.
+
+    The file sink commits each batch once, so readers of ``table_dir`` see
+    every line exactly once across failures and restarts.
+    """
+    return _start_file_sink(stream_lines(spark, input_dir, max_files_per_trigger), table_dir, checkpoint_dir, available_now, interval)
+
+
+def start_new_files(
+    spark: SparkSession, input_dir: str, table_dir: str, checkpoint_dir: str,
+    available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
+) -> StreamingQuery:
+    """Log each newly arrived non-empty file once, by path: ``path``, ``size``, ``modified_at``."""
+    files = stream_files(spark, input_dir).select("path", "size", "modified_at")
+    return _start_file_sink(files, table_dir, checkpoint_dir, available_now, interval)

@@ -49,6 +49,16 @@ CASES = [
     (FQ.stale_files, FQ.STALE_FILES_SQL),
     (A.status_by_collector, A.STATUS_BY_COLLECTOR_SQL),
     (FQ.delivery_lag_by_collector, FQ.DELIVERY_LAG_BY_COLLECTOR_SQL),
+    (A.drop_headers, A.DROP_HEADERS_SQL),
+    (A.drop_malformed, A.DROP_MALFORMED_SQL),
+    (A.drop_blank_hosts, A.DROP_BLANK_HOSTS_SQL),
+    (A.split_fields, A.SPLIT_FIELDS_SQL),
+    (A.null_to_empty, A.NULL_TO_EMPTY_SQL),
+    (A.format_record, A.FORMAT_RECORD_SQL),
+    (A.count_first, A.COUNT_FIRST_SQL),
+    (A.rank_hosts, A.RANK_HOSTS_SQL),
+    (TQ.words_at_least, TQ.WORDS_AT_LEAST_SQL),
+    (TQ.char_counts, TQ.CHAR_COUNTS_SQL),
 ]
 
 
