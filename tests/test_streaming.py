@@ -98,3 +98,31 @@ def test_late_records_use_the_previous_files_watermark(spark, scratch_dir):
         query.stop()
     rows = [(r["path"], r["date"]) for r in jobs.read_late_records(spark, res).collect()]
     assert rows == [("2.log", "2024-01-01 11:49:59")]
+
+
+def test_landing_table_and_new_file_log_take_each_file_once(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    now = time.time()
+    _put(root, "a.log", ["x", "y"], now - 50)
+    _put(root, "sub/b.log", ["z"], now - 40)
+    _put(root, ".hidden/c.log", ["no"], now - 30)
+    lines_t, files_t = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "files")
+    for _ in range(2):
+        jobs.start_lines_to_table(spark, root, lines_t, os.path.join(scratch_dir, "c1"), available_now=True).awaitTermination()
+        jobs.start_new_files(spark, root, files_t, os.path.join(scratch_dir, "c2"), available_now=True).awaitTermination()
+    _put(root, "d.log", ["w"], now - 20)
+    jobs.start_lines_to_table(spark, root, lines_t, os.path.join(scratch_dir, "c1"), available_now=True).awaitTermination()
+    jobs.start_new_files(spark, root, files_t, os.path.join(scratch_dir, "c2"), available_now=True).awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(lines_t).select("path", "line").collect()) == [
+        ("a.log", "x"), ("a.log", "y"), ("d.log", "w"), ("sub/b.log", "z")
+    ]
+    assert sorted(r["path"] for r in spark.read.parquet(files_t).collect()) == ["a.log", "d.log", "sub/b.log"]
+
+
+def test_preview_keeps_the_printed_rows(spark, scratch_dir, capsys):
+    root, out, ckpt, prev = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt", "prev"))
+    now = time.time()
+    _put(root, "a.log", [LINE.format(s=s, u=s, host="a") for s in range(12)], now - 50)
+    jobs.start_ingest(spark, root, out, ckpt, available_now=True, preview_rows=10, preview_dir=prev).awaitTermination()
+    shown = [r["record"] for r in jobs.read_preview(spark, prev).collect()]
+    assert shown == [f"2024-01-01 00:00:{s:02d},192.0.2.1,u{s},198.51.100.1,a,/p" for s in range(10)]
