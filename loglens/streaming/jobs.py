@@ -219,13 +219,28 @@ def start_top_hosts(
     available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
     k: int = 10, threshold: int = 0,
 ) -> StreamingQuery:
-    """Top-``k`` hosts above ``threshold``, recomputed from the running counts each batch."""
+    """Top-``k`` hosts above ``threshold`` over the running counts, kept as a snapshot per batch.
+
+    Running counts only grow, so a host outside the previous top-k that did
+    not change in a batch cannot enter it: the new top-k is the top-k of the
+    previous snapshot together with the hosts this batch updated. Each batch
+    therefore handles at most k rows plus its own updates, never the whole
+    count state.
+    """
     counts = hosts.host_counts(stream_records(spark, input_dir))
+    snapshot_schema = "place int, dst_host string, n bigint"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        results.write_batch(hosts.top_hosts(batch, k, threshold), result_dir, batch_id)
-
-    return _start(counts, emit, checkpoint_dir, available_now, interval, output_mode="complete")
+        session = batch.sparkSession
+        candidates = batch.select("dst_host", "n")
+        if batch_id > 0:
+            previous = session.read.schema(snapshot_schema).parquet(results.batch_folder(result_dir, batch_id - 1))
+            changed = batch.select("dst_host")
+            kept = previous.join(changed, "dst_host", "left_anti").select("dst_host", "n")
+            candidates = candidates.unionByName(kept)
+        results.write_batch(hosts.top_hosts(candidates, k, threshold), result_dir, batch_id)
+
+    return _start(counts, emit, checkpoint_dir, available_now, interval, output_mode="update")
 
 
 def read_top_hosts(spark: SparkSession, result_dir: str) -> DataFrame:

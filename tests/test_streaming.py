@@ -126,3 +126,25 @@ def test_preview_keeps_the_printed_rows(spark, scratch_dir, capsys):
     jobs.start_ingest(spark, root, out, ckpt, available_now=True, preview_rows=10, preview_dir=prev).awaitTermination()
     shown = [r["record"] for r in jobs.read_preview(spark, prev).collect()]
     assert shown == [f"2024-01-01 00:00:{s:02d},192.0.2.1,u{s},198.51.100.1,a,/p" for s in range(10)]
+
+
+def test_top_hosts_follow_a_host_that_rises_over_batches(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    res, ckpt = os.path.join(scratch_dir, "res"), os.path.join(scratch_dir, "ckpt")
+    now = time.time()
+    batches = [
+        {"a": 5, "b": 4, "c": 3},
+        {"d": 2},
+        {"d": 2, "c": 1},
+        {"e": 1},
+    ]
+    totals = {}
+    for i, counts in enumerate(batches):
+        lines = [LINE.format(s=i, u=i, host=h) for h, n in counts.items() for _ in range(n)]
+        _put(root, f"{i}.log", lines, now - 100 + i)
+        for h, n in counts.items():
+            totals[h] = totals.get(h, 0) + n
+        jobs.start_top_hosts(spark, root, res, ckpt, available_now=True, k=2).awaitTermination()
+        want = sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:2]
+        got = [(r["dst_host"], r["n"]) for r in jobs.read_top_hosts(spark, res).orderBy("place").collect()]
+        assert got == want
