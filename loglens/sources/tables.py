@@ -9,16 +9,24 @@ LOG_FILES = "log_files"
 TEXT_LINES = "text_lines"
 
 
+# A scan with fewer splits than this (and than the task slots) is spread out ...
+SPREAD_BELOW_PARTITIONS = 16
+# ... over at most this many partitions.
+SPREAD_TO_PARTITIONS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
+    """Spread a very small scan over more tasks.
 
     A small table stored as one or two row groups is otherwise parsed by one
-    or two tasks. Large inputs already have many more splits than slots, so
-    for them this is a no-op and adds no shuffle.
+    or two tasks. Only scans with fewer than ``SPREAD_BELOW_PARTITIONS``
+    splits are spread, to at most ``SPREAD_TO_PARTITIONS`` partitions, so the
+    extra shuffle is always of a small input; larger inputs keep their scan
+    partitioning and are never shuffled for this.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    if df.rdd.getNumPartitions() < min(slots, SPREAD_BELOW_PARTITIONS):
+        return df.repartition(min(slots, SPREAD_TO_PARTITIONS))
     return df
 
 
