@@ -30,12 +30,13 @@ def file_lines(
 
     Compressed files are decompressed by extension. With ``tolerant`` a file
     that cannot be read to its end (for example a truncated ``.gz``) keeps the
-    lines read before the error and Spark logs the file; otherwise the read
-    fails.
+    lines read before the error and Spark logs the file, and a file deleted
+    between listing and reading is skipped; otherwise the read fails.
     """
     reader = (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
         .option("ignoreCorruptFiles", str(tolerant).lower())
+        .option("ignoreMissingFiles", str(tolerant).lower())
     )
     df = reader.text(root)
     return df.select(

@@ -48,9 +48,11 @@ def _start(
     return writer.start()
 
 
-def stream_records(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_records(
+    spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None, min_file_bytes: int | None = None
+) -> DataFrame:
     """Valid records of the streamed lines, with the relative ``path`` of their file."""
-    return records.parse_records(stream_lines(spark, input_dir, max_files_per_trigger))
+    return records.parse_records(stream_lines(spark, input_dir, max_files_per_trigger, min_file_bytes))
 
 
 # ------------------------------------------------------------------ ingest
@@ -66,15 +68,19 @@ def start_ingest(
     preview_rows: int = PREVIEW_ROWS,
     max_files_per_trigger: int | None = None,
     preview_dir: str | None = None,
+    min_file_bytes: int | None = None,
 ) -> StreamingQuery:
     """Write each valid line of every new file as a six-field text record.
 
     Header, short and blank-host lines are dropped. Each micro-batch prints
     its first ``preview_rows`` records (also kept under
     ``preview_dir/batch_id=<id>`` when given) and writes its records as text
-    under ``output_dir/batch_id=<id>``.
+    under ``output_dir/batch_id=<id>``. ``min_file_bytes`` (off by default)
+    reads only files larger than that many bytes.
     """
-    lines = records.record_lines(stream_records(spark, input_dir, max_files_per_trigger)).select("record")
+    lines = records.record_lines(
+        stream_records(spark, input_dir, max_files_per_trigger, min_file_bytes)
+    ).select("record")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -25,14 +25,24 @@ def _reader(spark: SparkSession, fmt: str, max_files_per_trigger: int | None):
     return reader
 
 
-def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    min_file_bytes: int | None = None,
+) -> DataFrame:
     """Lines of files as they appear under ``root``: ``path`` (relative), ``line``.
 
     Visible files only (no path component starting with ``_`` or ``.``);
     compressed files are decompressed by extension. Files are taken oldest
-    modification time first.
+    modification time first. With ``min_file_bytes`` only files larger than
+    that are read, for producers that write in place; a file skipped this way
+    is not read again when it grows, so moving finished files into the tree
+    is the better contract.
     """
     df = _reader(spark, "text", max_files_per_trigger).load(root)
+    if min_file_bytes is not None:
+        df = df.where(F.col("_metadata.file_size") > F.lit(int(min_file_bytes)))
     return df.select(
         relative_to(F.col("_metadata.file_path"), root, encoded=True).alias("path"),
         F.col("value").alias("line"),

@@ -148,3 +148,13 @@ def test_top_hosts_follow_a_host_that_rises_over_batches(spark, scratch_dir):
         want = sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:2]
         got = [(r["dst_host"], r["n"]) for r in jobs.read_top_hosts(spark, res).orderBy("place").collect()]
         assert got == want
+
+
+def test_minimum_file_size_gate(spark, scratch_dir):
+    root, out, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt"))
+    now = time.time()
+    _put(root, "small.log", ["a"], now - 50)
+    _put(root, "large.log", [LINE.format(s=1, u=1, host="big.example")], now - 40)
+    small = os.path.getsize(os.path.join(root, "small.log"))
+    jobs.start_ingest(spark, root, out, ckpt, available_now=True, preview_rows=0, min_file_bytes=small).awaitTermination()
+    assert [r.split(",")[4] for r in _records(spark, out)] == ["big.example"]
