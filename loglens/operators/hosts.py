@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loglens.functions import formats
 from loglens.functions.records import BLANK_CHARS
 from loglens.operators.ranking import number_rows, top_k, top_k_per_group
+from loglens.operators.records import with_event_day
 
 
 # Upper-case and lower-case ASCII letters, for case folding that leaves other scripts alone.
@@ -148,3 +149,10 @@ def count_first(counts: DataFrame) -> DataFrame:
 def rank_hosts(counts: DataFrame) -> DataFrame:
     """Every host with its place: count descending, then host ascending (``place``, ``dst_host``, ``n``)."""
     return number_rows(counts, ranking_order(), "place").select("place", "dst_host", "n")
+
+
+def host_daily_report(records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested hosts of each UTC day (``day``, ``place``, ``dst_host``, ``n``)."""
+    per_day = with_event_day(records).groupBy("day", "dst_host").agg(F.count(F.lit(1)).alias("n"))
+    top = top_k_per_group(per_day, ["day"], ranking_order(), k)
+    return top.select("day", F.col("place").cast("int"), "dst_host", "n")

@@ -171,3 +171,21 @@ def lenient_fields(lines: DataFrame) -> DataFrame:
         *_passthrough(lines),
         *[F.coalesce(R.field("_fields", name), F.lit("")).alias(name) for name in R.RECORD_FIELDS],
     )
+
+
+def with_event_day(records: DataFrame, name: str = "day") -> DataFrame:
+    """Records with a readable event time and their UTC calendar day.
+
+    The day is taken from the date text itself (its first ten characters),
+    so it does not depend on the session time zone.
+    """
+    return with_event_time(records).withColumn(name, F.substring("date", 1, 10).try_cast("date"))
+
+
+def unique_records_by_day(records: DataFrame) -> DataFrame:
+    """Per UTC day: valid records and distinct six-field records."""
+    dated = with_event_day(records)
+    return dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(*[F.col(c) for c in R.RECORD_FIELDS]).alias("unique_records"),
+    )

@@ -399,3 +399,33 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, dst_host) AS INTEGER) AS place,
 def rank_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every host with its place in the ranking."""
     return hosts.rank_hosts(_host_counts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- per day
+
+HOST_DAILY_REPORT_SQL = f"""
+SELECT day, place, dst_host, n FROM (
+  SELECT day, dst_host, n, CAST(row_number() OVER (PARTITION BY day ORDER BY n DESC, dst_host) AS INTEGER) AS place
+  FROM (SELECT CAST(substr(date, 1, 10) AS DATE) AS day, dst_host, count(*) AS n
+        FROM (SELECT *, {EVENT_TIME_SQL} AS ts FROM ({VALID_RECORDS_SQL}) r) v
+        WHERE ts IS NOT NULL GROUP BY ALL) c) t
+WHERE place <= {TOP_K}
+"""
+
+
+def host_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested hosts of each UTC day."""
+    return hosts.host_daily_report(_records(spark, tables_dir), TOP_K)
+
+
+UNIQUE_RECORDS_BY_DAY_SQL = f"""
+SELECT CAST(substr(date, 1, 10) AS DATE) AS day, count(*) AS n,
+       count(DISTINCT (date, server_ip, user_id, user_ip, dst_host, dst_param)) AS unique_records
+FROM (SELECT *, {EVENT_TIME_SQL} AS ts FROM ({VALID_RECORDS_SQL}) r) v
+WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+
+def unique_records_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: valid records and distinct six-field records."""
+    return records.unique_records_by_day(_records(spark, tables_dir))

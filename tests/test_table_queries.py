@@ -59,6 +59,8 @@ CASES = [
     (A.rank_hosts, A.RANK_HOSTS_SQL),
     (TQ.words_at_least, TQ.WORDS_AT_LEAST_SQL),
     (TQ.char_counts, TQ.CHAR_COUNTS_SQL),
+    (A.host_daily_report, A.HOST_DAILY_REPORT_SQL),
+    (A.unique_records_by_day, A.UNIQUE_RECORDS_BY_DAY_SQL),
 ]
 
 
