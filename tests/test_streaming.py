@@ -158,3 +158,17 @@ def test_minimum_file_size_gate(spark, scratch_dir):
     small = os.path.getsize(os.path.join(root, "small.log"))
     jobs.start_ingest(spark, root, out, ckpt, available_now=True, preview_rows=0, min_file_bytes=small).awaitTermination()
     assert [r.split(",")[4] for r in _records(spark, out)] == ["big.example"]
+
+
+def test_result_logs_replace_replayed_batches_and_keep_latest_values(spark, scratch_dir):
+    from loglens.streaming import results
+
+    folder = os.path.join(scratch_dir, "log")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    results.write_batch(first, folder, 0)
+    results.write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), folder, 1)
+    results.write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), folder, 1)
+    latest = sorted(tuple(r) for r in results.read_latest(spark, folder, ["k"]).collect())
+    assert latest == [("a", 5), ("b", 2)]
+    assert spark.read.parquet(folder).count() == 3
+    assert sorted(tuple(r) for r in results.read_snapshot(spark, folder).collect()) == [("a", 5)]
