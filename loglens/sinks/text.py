@@ -30,7 +30,3 @@ def write_sorted_lines(df: DataFrame, column: str, order: Sequence[Column], path
     """Write lines in global ``order``: part files in name order hold consecutive ranges."""
     df.orderBy(*order).select(column).write.mode("overwrite").text(path)
 
-
-def show_rows(df: DataFrame, n: int = 20) -> None:
-    """Print rows to the console without truncating values."""
-    df.show(n, truncate=False)

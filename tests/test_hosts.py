@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from loglens.operators import hosts
 from loglens.plans import host_report
 
