@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.ranking import number_file_lines
 from loglens.session import build_session
+from loglens.sinks.targets import check_replaceable
 from loglens.sources.files import positioned_lines, scan_text
 
 DEFAULT_OUTPUTS = 4
@@ -46,6 +47,7 @@ def compact_files(spark: SparkSession, input_dir: str, output_dir: str, n: int =
     lines = scan_text(spark, input_dir, recursive=False)
     parts = lines.rdd.getNumPartitions()
     merged = lines.coalesce(n) if n <= parts else lines.repartition(n)
+    check_replaceable(spark, output_dir)
     merged.write.mode("overwrite").text(output_dir)
     elapsed = time.monotonic() - started
     log.info("compacted %s into %s in %.3f s", input_dir, output_dir, elapsed)
@@ -62,6 +64,7 @@ def compact_files_ordered(
     lines = positioned_lines(spark, input_dir, recursive=False)
     keys = ["file", "block", "row"]
     ordered = lines.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    check_replaceable(spark, output_dir)
     ordered.select("line").write.mode("overwrite").text(output_dir)
     elapsed = time.monotonic() - started
     log.info("merged %s into %s (ordered) in %.3f s", input_dir, output_dir, elapsed)

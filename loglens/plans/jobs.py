@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators import records
+from loglens.sinks.targets import check_replaceable
 from loglens.sinks.text import write_lines
 
 
@@ -21,6 +22,7 @@ def export_clean_records(lines: DataFrame, output: str) -> DataFrame:
 
 def write_records_table(lines: DataFrame, output: str) -> None:
     """Write the parsed records as a parquet table at ``output`` (replaced)."""
+    check_replaceable(lines.sparkSession, output)
     records.parse_records(lines).write.mode("overwrite").parquet(output)
 
 
@@ -31,6 +33,7 @@ def write_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     table so the lines are classified only once.
     """
     rejects = records.quarantine_rejects(lines)
+    check_replaceable(lines.sparkSession, folder)
     rejects.write.mode("overwrite").partitionBy("status").parquet(folder)
     stored = rejects.sparkSession.read.parquet(folder)
     counts = stored.groupBy("status").agg(F.count(F.lit(1)).alias("n"))

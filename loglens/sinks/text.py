@@ -1,6 +1,7 @@
 """Text outputs.
 
-All writers replace their target. A directory written here holds part files
+All writers replace their target, provided it holds only earlier Spark
+output (see ``targets.check_replaceable``). A directory written here holds part files
 whose name order is the line order, because every writer either has a single
 partition or writes a range-partitioned, sorted DataFrame.
 """
@@ -11,9 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from loglens.sinks.targets import check_replaceable
+
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one string column as text lines, one part file per partition."""
+    check_replaceable(df.sparkSession, path)
     df.select(column).write.mode("overwrite").text(path)
 
 
@@ -23,10 +27,12 @@ def write_single_file(df: DataFrame, column: str, path: str) -> None:
     ``coalesce(1)`` after a sort or limit merges partitions in order, so the
     file holds the lines in the DataFrame's order.
     """
+    check_replaceable(df.sparkSession, path)
     df.select(column).coalesce(1).write.mode("overwrite").text(path)
 
 
 def write_sorted_lines(df: DataFrame, column: str, order: Sequence[Column], path: str) -> None:
     """Write lines in global ``order``: part files in name order hold consecutive ranges."""
+    check_replaceable(df.sparkSession, path)
     df.orderBy(*order).select(column).write.mode("overwrite").text(path)
 

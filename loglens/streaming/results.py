@@ -20,16 +20,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.sinks.targets import check_replaceable
+
 
 def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch_id={int(batch_id)}"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    target = batch_folder(folder, batch_id)
+    check_replaceable(df.sparkSession, target)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(batch_folder(folder, batch_id))
+    writer.save(target)
 
 
 def read_log(spark: SparkSession, folder: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
