@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.paths import relative_to
+from loglens.functions.records import RECORD_FIELDS, record_text
 from loglens.operators import hosts, records
+from loglens.operators.approx import DISTINCT_RSD
 from loglens.streaming import results
 from loglens.streaming.sources import stream_files, stream_lines, stream_table
 
@@ -188,6 +190,28 @@ def start_status_counts(
     return _start_update_log(counts, result_dir, checkpoint_dir, available_now, interval)
 
 
+def start_unique_record_count(
+    spark: SparkSession, input_dir: str, result_dir: str, checkpoint_dir: str,
+    available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
+) -> StreamingQuery:
+    """Running count of valid records and estimate of distinct six-field records.
+
+    The distinct estimate is a HyperLogLog++ sketch (1% relative standard
+    deviation) held in the query state, so the state stays a few kilobytes
+    however many records arrive.
+    """
+    recs = stream_records(spark, input_dir)
+    totals = recs.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.approx_count_distinct(record_text(*RECORD_FIELDS), DISTINCT_RSD).cast("bigint").alias("unique_records"),
+    ).withColumn("key", F.lit(0))
+    return _start_update_log(totals, result_dir, checkpoint_dir, available_now, interval)
+
+
+def read_unique_record_count(spark: SparkSession, result_dir: str) -> DataFrame:
+    return results.read_latest(spark, result_dir, ["key"]).select("records", "unique_records")
+
+
 def read_status_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     return results.read_latest(spark, result_dir, ["status"]).select("status", "n")
 
