@@ -156,3 +156,19 @@ def host_daily_report(records: DataFrame, k: int = 10) -> DataFrame:
     per_day = with_event_day(records).groupBy("day", "dst_host").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(per_day, ["day"], ranking_order(), k)
     return top.select("day", F.col("place").cast("int"), "dst_host", "n")
+
+
+# Every run of ASCII digits in a request parameter is masked with this mark.
+DIGIT_RUN_MARK = "#"
+
+
+def param_shapes(records: DataFrame) -> DataFrame:
+    """Per host and parameter shape (digit runs masked): records and distinct parameters.
+
+    Pages reached with many different numeric parameters (item ids, page
+    numbers) collapse into one shape, which shows what a host serves.
+    """
+    shaped = records.withColumn("shape", F.regexp_replace("dst_param", "[0-9]+", DIGIT_RUN_MARK))
+    return shaped.groupBy("dst_host", "shape").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("dst_param").alias("params")
+    )

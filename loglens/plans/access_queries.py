@@ -429,3 +429,15 @@ WHERE ts IS NOT NULL GROUP BY 1
 def unique_records_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: valid records and distinct six-field records."""
     return records.unique_records_by_day(_records(spark, tables_dir))
+
+
+PARAM_SHAPES_SQL = f"""
+SELECT dst_host, regexp_replace(dst_param, '[0-9]+', '#', 'g') AS shape, count(*) AS n,
+       count(DISTINCT dst_param) AS params
+FROM ({VALID_RECORDS_SQL}) v GROUP BY 1, 2
+"""
+
+
+def param_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct parameters per host and parameter shape."""
+    return hosts.param_shapes(_records(spark, tables_dir))

@@ -61,6 +61,7 @@ CASES = [
     (TQ.char_counts, TQ.CHAR_COUNTS_SQL),
     (A.host_daily_report, A.HOST_DAILY_REPORT_SQL),
     (A.unique_records_by_day, A.UNIQUE_RECORDS_BY_DAY_SQL),
+    (A.param_shapes, A.PARAM_SHAPES_SQL),
 ]
 
 
