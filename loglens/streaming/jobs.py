@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -284,20 +284,23 @@ def start_late_records(
     spark: SparkSession, input_dir: str, result_dir: str, checkpoint_dir: str,
     available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
     delay_seconds: int = LATE_DELAY_SECONDS,
+    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Valid records dated before the watermark at their file's arrival.
 
-    The watermark of a batch is the latest event time of all earlier batches
-    minus ``delay_seconds``. After each batch the running latest event time
-    is stored beside the checkpoint (``<checkpoint_dir>/event_time_max``,
-    one row per batch id), so a batch reads one row of state and a replayed
-    batch sees the same watermark. One file per micro-batch makes the
-    watermark advance file by file.
+    Files are taken in arrival order: batch by batch, and inside a batch by
+    modification time, then path. A file's watermark is the latest event
+    time of all files before it minus ``delay_seconds``. After each batch
+    the running latest event time is stored beside the checkpoint
+    (``<checkpoint_dir>/event_time_max``, one row per batch id), so a batch
+    reads one row of state and a replayed batch sees the same watermarks.
+    The per-file watermark table of a batch has one row per file, at most
+    ``max_files_per_trigger`` rows, and is broadcast.
     """
     state_dir = checkpoint_dir.rstrip("/") + "/event_time_max"
-    timed = records.with_event_time(stream_records(spark, input_dir, max_files_per_trigger=1))
+    timed = records.with_event_time(stream_records(spark, input_dir, max_files_per_trigger))
+    timed = timed.withColumn("event_us", F.unix_micros("event_time"))
     state_schema = "max_us bigint"
-
     # Running maxima this process has written, by batch id; after a restart the
     # previous batch's value is read back from the state folder instead.
     known: dict[int, int | None] = {}
@@ -312,22 +315,25 @@ def start_late_records(
             previous = prior.select(F.max("max_us")).scalar()
         batch.persist()
         try:
-            if previous is None:
-                watermark = F.lit(None).cast("timestamp")
-                late = batch.where(F.lit(False))
-            else:
-                watermark_us = previous - delay_seconds * 1_000_000
-                watermark = F.timestamp_micros(F.lit(watermark_us))
-                late = batch.where(F.unix_micros("event_time") < F.lit(watermark_us))
-            results.write_batch(late.select("path", "date", watermark.alias("watermark")), result_dir, batch_id)
-            newest = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).select(
-                F.greatest(F.col("m"), F.lit(previous).cast("bigint")).alias("max_us")
+            per_file = batch.groupBy("path", "file_modified_at").agg(F.max("event_us").alias("file_max"))
+            earlier = Window.orderBy("file_modified_at", "path").rowsBetween(Window.unboundedPreceding, -1)
+            marks = per_file.select(
+                "path",
+                (F.greatest(F.max("file_max").over(earlier), F.lit(previous).cast("bigint"))
+                 - F.lit(delay_seconds * 1_000_000)).alias("mark_us"),
+            ).persist()
+            late = batch.join(F.broadcast(marks), "path").where(F.col("event_us") < F.col("mark_us"))
+            results.write_batch(
+                late.select("path", "date", F.timestamp_micros("mark_us").alias("watermark")), result_dir, batch_id
             )
-            newest = newest.persist()
+            newest = batch.agg(F.max("event_us").alias("m")).select(
+                F.greatest(F.col("m"), F.lit(previous).cast("bigint")).alias("max_us")
+            ).persist()
             results.write_batch(newest, state_dir, batch_id)
             known.clear()
-            known[batch_id] = newest.select("max_us").first()["max_us"]
+            known[batch_id] = newest.first()["max_us"]
             newest.unpersist()
+            marks.unpersist()
         finally:
             batch.unpersist()
 

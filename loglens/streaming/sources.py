@@ -31,7 +31,7 @@ def stream_lines(
     max_files_per_trigger: int | None = None,
     min_file_bytes: int | None = None,
 ) -> DataFrame:
-    """Lines of files as they appear under ``root``: ``path`` (relative), ``line``.
+    """Lines of files as they appear under ``root``: ``path`` (relative), ``line``, ``file_modified_at``.
 
     Visible files only (no path component starting with ``_`` or ``.``);
     compressed files are decompressed by extension. Files are taken oldest
@@ -46,6 +46,7 @@ def stream_lines(
     return df.select(
         relative_to(F.col("_metadata.file_path"), root, encoded=True).alias("path"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
     )
 
 

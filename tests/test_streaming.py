@@ -172,3 +172,17 @@ def test_result_logs_replace_replayed_batches_and_keep_latest_values(spark, scra
     assert latest == [("a", 5), ("b", 2)]
     assert spark.read.parquet(folder).count() == 3
     assert sorted(tuple(r) for r in results.read_snapshot(spark, folder).collect()) == [("a", 5)]
+
+
+def test_late_records_in_one_batch_follow_file_order(spark, scratch_dir):
+    root, res, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "res", "ckpt"))
+    t = time.time() - 1000
+    _put(root, "1.log", ["2024-01-01 12:00:00,x,x,u,x,x,x,x,s,x,h,/p,ip"], t)
+    _put(root, "2.log", ["2024-01-01 11:49:59,x,x,u,x,x,x,x,s,x,h,/p,ip", "2024-01-01 13:00:00,x,x,u,x,x,x,x,s,x,h,/p,ip"], t + 1)
+    _put(root, "3.log", ["2024-01-01 12:49:59,x,x,u,x,x,x,x,s,x,h,/p,ip", "2024-01-01 12:55:00,x,x,u,x,x,x,x,s,x,h,/p,ip"], t + 2)
+    jobs.start_late_records(spark, root, res, ckpt, available_now=True).awaitTermination()
+    rows = sorted((r["path"], r["date"], str(r["watermark"])) for r in jobs.read_late_records(spark, res).collect())
+    assert rows == [
+        ("2.log", "2024-01-01 11:49:59", "2024-01-01 11:50:00"),
+        ("3.log", "2024-01-01 12:49:59", "2024-01-01 12:50:00"),
+    ]
