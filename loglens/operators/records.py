@@ -6,7 +6,7 @@ Input tables carry a ``line`` column plus any identifying columns (such as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import records as R
@@ -189,3 +189,42 @@ def unique_records_by_day(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_distinct(*[F.col(c) for c in R.RECORD_FIELDS]).alias("unique_records"),
     )
+
+
+# Silence (seconds) after which a user's next request starts a new session.
+SESSION_GAP_SECONDS = 1800
+
+
+def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user, bursts of requests with less than ``gap_seconds`` between consecutive ones.
+
+    A session runs from its first request to ``gap_seconds`` after its last
+    (``session_start``, ``session_end``), with ``n`` records; only records
+    with a readable event time take part.
+
+    Two requests in the same ``gap_seconds``-long time bucket are always
+    less than the gap apart, so each (user, bucket) is one piece of a single
+    session: a plain aggregate, combined map-side however many rows a user
+    has. Only these bucket summaries (at most one per user per gap of time
+    span) are then ordered per user to join neighbouring pieces.
+    """
+    gap_us = gap_seconds * 1_000_000
+    timed = with_event_time(records).select("user_id", F.unix_micros("event_time").alias("us"))
+    pieces = timed.groupBy("user_id", F.floor(F.col("us") / F.lit(gap_us)).alias("bucket")).agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n")
+    )
+    by_time = Window.partitionBy("user_id").orderBy("first_us")
+    follows = F.col("first_us") - F.lag("last_us").over(by_time) < F.lit(gap_us)
+    marked = pieces.withColumn("starts", F.when(follows, F.lit(0)).otherwise(F.lit(1)))
+    numbered = marked.withColumn(
+        "session", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    sessions = numbered.groupBy("user_id", "session").agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("n").alias("n")
+    )
+    return sessions.select(
+        "user_id",
+        F.timestamp_micros("first_us").alias("session_start"),
+        F.timestamp_micros(F.col("last_us") + F.lit(gap_us)).alias("session_end"),
+        F.col("n").cast("bigint").alias("n"),
+    )

@@ -441,3 +441,25 @@ FROM ({VALID_RECORDS_SQL}) v GROUP BY 1, 2
 def param_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and distinct parameters per host and parameter shape."""
     return hosts.param_shapes(_records(spark, tables_dir))
+
+
+USER_SESSIONS_SQL = f"""
+WITH t AS (
+  SELECT user_id, epoch_us(ts) AS us FROM (SELECT user_id, {EVENT_TIME_SQL} AS ts FROM ({VALID_RECORDS_SQL}) r) v
+  WHERE ts IS NOT NULL),
+marked AS (
+  SELECT user_id, us,
+         CASE WHEN us - lag(us) OVER (PARTITION BY user_id ORDER BY us) < 1800000000 THEN 0 ELSE 1 END AS starts
+  FROM t),
+numbered AS (
+  SELECT user_id, us, sum(starts) OVER (PARTITION BY user_id ORDER BY us ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked)
+SELECT user_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 1800000000) AS session_end,
+       count(*) AS n
+FROM numbered GROUP BY user_id, session
+"""
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request bursts per user, split by 30 minutes of silence."""
+    return records.user_sessions(_records(spark, tables_dir))

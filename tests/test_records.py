@@ -84,3 +84,25 @@ def test_repeated_lines_separate_copies_from_positions(spark):
     )
     got = sorted(tuple(r) for r in records.repeated_lines(df).collect())
     assert got == [("", 2, 2), ("a", 3, 2)]
+
+
+def test_sessions_split_at_the_gap_across_buckets(spark):
+    rows = [
+        ("u", "2024-01-01 10:00:00"),
+        ("u", "2024-01-01 10:29:59"),
+        ("u", "2024-01-01 10:59:58"),
+        ("u", "2024-01-01 11:29:58"),
+        ("u", "2024-01-01 11:29:58"),
+        ("v", "2024-01-01 10:00:00"),
+        ("v", "not a date"),
+    ]
+    df = spark.createDataFrame(rows, "user_id string, date string")
+    got = sorted(
+        (r["user_id"], str(r["session_start"]), str(r["session_end"]), r["n"])
+        for r in records.user_sessions(df).collect()
+    )
+    assert got == [
+        ("u", "2024-01-01 10:00:00", "2024-01-01 11:29:58", 3),
+        ("u", "2024-01-01 11:29:58", "2024-01-01 11:59:58", 2),
+        ("v", "2024-01-01 10:00:00", "2024-01-01 10:30:00", 1),
+    ]

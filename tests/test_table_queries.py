@@ -62,6 +62,7 @@ CASES = [
     (A.host_daily_report, A.HOST_DAILY_REPORT_SQL),
     (A.unique_records_by_day, A.UNIQUE_RECORDS_BY_DAY_SQL),
     (A.param_shapes, A.PARAM_SHAPES_SQL),
+    (A.user_sessions, A.USER_SESSIONS_SQL),
 ]
 
 
