@@ -195,24 +195,27 @@ def unique_records_by_day(records: DataFrame) -> DataFrame:
 SESSION_GAP_SECONDS = 1800
 
 
-def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Per user, bursts of requests with less than ``gap_seconds`` between consecutive ones.
-
-    A session runs from its first request to ``gap_seconds`` after its last
-    (``session_start``, ``session_end``), with ``n`` records; only records
-    with a readable event time take part.
+def session_pieces(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user and ``gap_seconds``-long time bucket: first and last request time (µs) and count.
 
-    Two requests in the same ``gap_seconds``-long time bucket are always
-    less than the gap apart, so each (user, bucket) is one piece of a single
-    session: a plain aggregate, combined map-side however many rows a user
-    has. Only these bucket summaries (at most one per user per gap of time
-    span) are then ordered per user to join neighbouring pieces.
+    Two requests in the same bucket are always less than the gap apart, so
+    each piece belongs to a single session. This is a plain aggregate,
+    combined map-side however many rows a user has.
     """
     gap_us = gap_seconds * 1_000_000
     timed = with_event_time(records).select("user_id", F.unix_micros("event_time").alias("us"))
-    pieces = timed.groupBy("user_id", F.floor(F.col("us") / F.lit(gap_us)).alias("bucket")).agg(
+    return timed.groupBy("user_id", F.floor(F.col("us") / F.lit(gap_us)).alias("bucket")).agg(
         F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n")
     )
+
+
+def sessions_from_pieces(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join each user's pieces into sessions: a piece starting less than the gap after the previous one's last request continues it.
+
+    Only piece rows (at most one per user per gap of time span) are ordered
+    per user.
+    """
+    gap_us = gap_seconds * 1_000_000
     by_time = Window.partitionBy("user_id").orderBy("first_us")
     follows = F.col("first_us") - F.lag("last_us").over(by_time) < F.lit(gap_us)
     marked = pieces.withColumn("starts", F.when(follows, F.lit(0)).otherwise(F.lit(1)))
@@ -228,3 +231,15 @@ def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.timestamp_micros(F.col("last_us") + F.lit(gap_us)).alias("session_end"),
         F.col("n").cast("bigint").alias("n"),
     )
+
+
+def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user, bursts of requests with less than ``gap_seconds`` between consecutive ones.
+
+    A session runs from its first request to ``gap_seconds`` after its last
+    (``session_start``, ``session_end``), with ``n`` records; only records
+    with a readable event time take part. Built from per-bucket pieces (see
+    ``session_pieces``), so a user with a large share of all rows is combined
+    map-side and never sorted row by row in one task.
+    """
+    return sessions_from_pieces(session_pieces(records, gap_seconds), gap_seconds)

@@ -190,6 +190,28 @@ def start_status_counts(
     return _start_update_log(counts, result_dir, checkpoint_dir, available_now, interval)
 
 
+def start_user_sessions(
+    spark: SparkSession, input_dir: str, result_dir: str, checkpoint_dir: str,
+    available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
+    gap_seconds: int = records.SESSION_GAP_SECONDS,
+) -> StreamingQuery:
+    """Keep per-user session pieces (one per user and gap-long time bucket) up to date.
+
+    The state holds one small row per (user, bucket); each batch logs the
+    pieces it changed. ``read_user_sessions`` joins the current pieces into
+    sessions.
+    """
+    pieces = records.session_pieces(stream_records(spark, input_dir), gap_seconds)
+    return _start_update_log(pieces, result_dir, checkpoint_dir, available_now, interval)
+
+
+def read_user_sessions(
+    spark: SparkSession, result_dir: str, gap_seconds: int = records.SESSION_GAP_SECONDS
+) -> DataFrame:
+    pieces = results.read_latest(spark, result_dir, ["user_id", "bucket"])
+    return records.sessions_from_pieces(pieces, gap_seconds)
+
+
 def read_status_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     return results.read_latest(spark, result_dir, ["status"]).select("status", "n")
 
