@@ -38,7 +38,7 @@ def stream_lines(
     modification time first. With ``min_file_bytes`` only files larger than
     that are read, for producers that write in place; a file skipped this way
     is not read again when it grows, so moving finished files into the tree
-    is the better contract.
+    is the safer practice.
     """
     df = _reader(spark, "text", max_files_per_trigger).load(root)
     if min_file_bytes is not None:
