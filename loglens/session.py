@@ -21,6 +21,9 @@ DEFAULTS = {
     # disk with checkpointed changes, not in executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Rankings checkpoint their sorted rows; let Spark delete those files once
+    # the checkpointed data is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
