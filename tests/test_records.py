@@ -106,3 +106,19 @@ def test_sessions_split_at_the_gap_across_buckets(spark):
         ("u", "2024-01-01 11:29:58", "2024-01-01 11:59:58", 2),
         ("v", "2024-01-01 10:00:00", "2024-01-01 10:30:00", 1),
     ]
+
+
+def test_records_table_partitioned_by_day_prunes_days(spark, scratch_dir):
+    import os
+
+    from loglens.plans.jobs import write_records_table
+
+    lines = _lines(spark, [PREFIX + CASES[0][0], PREFIX.replace("2024-01-01", "2024-01-02") + CASES[0][0],
+                           "bad-date" + PREFIX[19:] + CASES[0][0]])
+    out = os.path.join(scratch_dir, "records")
+    write_records_table(lines, out, partition_by_day=True)
+    table = spark.read.parquet(out)
+    assert sorted(str(r["day"]) for r in table.select("day").collect()) == ["2024-01-01", "2024-01-02", "None"]
+    one_day = table.where("day = DATE'2024-01-02'")
+    assert one_day.count() == 1
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
