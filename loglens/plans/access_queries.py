@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import approx, hosts, records
+from loglens.operators import approx, hosts, records, sessions
 from loglens.plans.sql_common import EVENT_TIME_SQL, LINE_STATUS_SQL, SPLIT_LINES_SQL, VALID_RECORDS_SQL
 from loglens.sources.tables import access_lines, log_files
 
@@ -462,4 +462,4 @@ FROM numbered GROUP BY user_id, session
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request bursts per user, split by 30 minutes of silence."""
-    return records.user_sessions(_records(spark, tables_dir))
+    return sessions.user_sessions(_records(spark, tables_dir))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.paths import relative_to
 from loglens.functions.records import RECORD_FIELDS, record_text
-from loglens.operators import hosts, records
+from loglens.operators import hosts, records, sessions
 from loglens.operators.approx import DISTINCT_RSD
 from loglens.streaming import results
 from loglens.streaming.sources import stream_files, stream_lines, stream_table
@@ -193,7 +193,7 @@ def start_status_counts(
 def start_user_sessions(
     spark: SparkSession, input_dir: str, result_dir: str, checkpoint_dir: str,
     available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
-    gap_seconds: int = records.SESSION_GAP_SECONDS,
+    gap_seconds: int = sessions.SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep per-user session pieces (one per user and gap-long time bucket) up to date.
 
@@ -201,15 +201,15 @@ def start_user_sessions(
     pieces it changed. ``read_user_sessions`` joins the current pieces into
     sessions.
     """
-    pieces = records.session_pieces(stream_records(spark, input_dir), gap_seconds)
+    pieces = sessions.session_pieces(stream_records(spark, input_dir), gap_seconds)
     return _start_update_log(pieces, result_dir, checkpoint_dir, available_now, interval)
 
 
 def read_user_sessions(
-    spark: SparkSession, result_dir: str, gap_seconds: int = records.SESSION_GAP_SECONDS
+    spark: SparkSession, result_dir: str, gap_seconds: int = sessions.SESSION_GAP_SECONDS
 ) -> DataFrame:
     pieces = results.read_latest(spark, result_dir, ["user_id", "bucket"])
-    return records.sessions_from_pieces(pieces, gap_seconds)
+    return sessions.sessions_from_pieces(pieces, gap_seconds)
 
 
 def read_status_counts(spark: SparkSession, result_dir: str) -> DataFrame:

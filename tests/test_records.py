@@ -1,6 +1,6 @@
 """Line validation and parsing on hand-made lines covering every rejection rule."""
 
-from loglens.operators import records
+from loglens.operators import records, sessions
 
 PREFIX = "2024-01-01 00:00:00,x,x,u1,x,x,x,x,192.0.2.1,x"
 
@@ -99,7 +99,7 @@ def test_sessions_split_at_the_gap_across_buckets(spark):
     df = spark.createDataFrame(rows, "user_id string, date string")
     got = sorted(
         (r["user_id"], str(r["session_start"]), str(r["session_end"]), r["n"])
-        for r in records.user_sessions(df).collect()
+        for r in sessions.user_sessions(df).collect()
     )
     assert got == [
         ("u", "2024-01-01 10:00:00", "2024-01-01 11:29:58", 3),
