@@ -21,7 +21,7 @@ from loglens.functions.records import RECORD_FIELDS, record_text
 from loglens.operators import hosts, records, sessions
 from loglens.operators.approx import DISTINCT_RSD
 from loglens.streaming import results
-from loglens.streaming.sources import stream_files, stream_lines, stream_table
+from loglens.streaming.sources import UNLIMITED_FILE_AGE, stream_files, stream_lines, stream_table
 
 MICRO_BATCH_INTERVAL = "30 seconds"
 PREVIEW_ROWS = 10
@@ -51,10 +51,16 @@ def _start(
 
 
 def stream_records(
-    spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None, min_file_bytes: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    max_files_per_trigger: int | None = None,
+    min_file_bytes: int | None = None,
+    max_file_age: str = UNLIMITED_FILE_AGE,
 ) -> DataFrame:
     """Valid records of the streamed lines, with the relative ``path`` of their file."""
-    return records.parse_records(stream_lines(spark, input_dir, max_files_per_trigger, min_file_bytes))
+    return records.parse_records(
+        stream_lines(spark, input_dir, max_files_per_trigger, min_file_bytes, max_file_age)
+    )
 
 
 # ------------------------------------------------------------------ ingest
@@ -71,6 +77,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     preview_dir: str | None = None,
     min_file_bytes: int | None = None,
+    max_file_age: str = UNLIMITED_FILE_AGE,
 ) -> StreamingQuery:
     """Write each valid line of every new file as a six-field text record.
 
@@ -78,10 +85,11 @@ def start_ingest(
     its first ``preview_rows`` records (also kept under
     ``preview_dir/batch_id=<id>`` when given) and writes its records as text
     under ``output_dir/batch_id=<id>``. ``min_file_bytes`` (off by default)
-    reads only files larger than that many bytes.
+    reads only files larger than that many bytes; ``max_file_age`` is
+    described in ``sources.stream_lines``.
     """
     lines = records.record_lines(
-        stream_records(spark, input_dir, max_files_per_trigger, min_file_bytes)
+        stream_records(spark, input_dir, max_files_per_trigger, min_file_bytes, max_file_age)
     ).select("record")
 
     def emit(batch: DataFrame, batch_id: int) -> None:

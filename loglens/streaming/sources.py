@@ -14,11 +14,11 @@ UNLIMITED_FILE_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _reader(spark: SparkSession, fmt: str, max_files_per_trigger: int | None):
+def _reader(spark: SparkSession, fmt: str, max_files_per_trigger: int | None, max_file_age: str = UNLIMITED_FILE_AGE):
     reader = (
         spark.readStream.format(fmt)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", UNLIMITED_FILE_AGE)
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -30,6 +30,7 @@ def stream_lines(
     root: str,
     max_files_per_trigger: int | None = None,
     min_file_bytes: int | None = None,
+    max_file_age: str = UNLIMITED_FILE_AGE,
 ) -> DataFrame:
     """Lines of files as they appear under ``root``: ``path`` (relative), ``line``, ``file_modified_at``.
 
@@ -39,8 +40,13 @@ def stream_lines(
     that are read, for producers that write in place; a file skipped this way
     is not read again when it grows, so moving finished files into the tree
     is the safer practice.
+
+    ``max_file_age`` bounds how old (relative to the newest file seen) a file
+    may be and still be read; the stream also forgets seen files beyond it.
+    The default never skips a backfilled file, at the price of remembering
+    every file; a stream running for years may bound it.
     """
-    df = _reader(spark, "text", max_files_per_trigger).load(root)
+    df = _reader(spark, "text", max_files_per_trigger, max_file_age).load(root)
     if min_file_bytes is not None:
         df = df.where(F.col("_metadata.file_size") > F.lit(int(min_file_bytes)))
     return df.select(
