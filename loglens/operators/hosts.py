@@ -172,3 +172,17 @@ def param_shapes(records: DataFrame) -> DataFrame:
     return shaped.groupBy("dst_host", "shape").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("dst_param").alias("params")
     )
+
+
+def host_report_by_collector(records: DataFrame, files: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested hosts of each collecting node (``collector``, ``place``, ``dst_host``, ``n``).
+
+    Records are counted per (file, host) before the join with the file table,
+    so the join sees one row per file and host instead of every record.
+    Files put directly into the landing root have a null collector.
+    """
+    per_file = records.groupBy("file_id", "dst_host").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_file.join(files.select("file_id", "collector"), "file_id")
+    per_collector = joined.groupBy("collector", "dst_host").agg(F.sum("n").alias("n"))
+    top = top_k_per_group(per_collector, ["collector"], ranking_order(), k)
+    return top.select("collector", F.col("place").cast("int"), "dst_host", F.col("n").cast("bigint"))

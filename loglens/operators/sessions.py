@@ -59,3 +59,26 @@ def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     map-side and never sorted row by row in one task.
     """
     return sessions_from_pieces(session_pieces(records, gap_seconds), gap_seconds)
+
+
+def session_quantiles(sessions: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of session length and size: ``q``, ``duration_s``, ``records``.
+
+    The length of a session is the time from its first to its last request.
+    One global ``percentile_approx`` pass, merged from per-task sketches.
+    """
+    qs = [float(q) for q in quantiles]
+    duration_s = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000) - F.lit(
+        SESSION_GAP_SECONDS
+    )
+    probes = F.array(*[F.lit(q) for q in qs])
+    values = sessions.agg(
+        F.percentile_approx(duration_s, probes, accuracy).alias("d"),
+        F.percentile_approx(F.col("n"), probes, accuracy).alias("r"),
+    )
+    zipped = values.select(F.explode(F.arrays_zip(probes.alias("q"), F.col("d").alias("d"), F.col("r").alias("r"))).alias("z"))
+    return zipped.select(
+        F.col("z.q").cast("double").alias("q"),
+        F.col("z.d").cast("double").alias("duration_s"),
+        F.col("z.r").cast("bigint").alias("records"),
+    )

@@ -463,3 +463,23 @@ FROM numbered GROUP BY user_id, session
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request bursts per user, split by 30 minutes of silence."""
     return sessions.user_sessions(_records(spark, tables_dir))
+
+
+HOST_REPORT_BY_COLLECTOR_SQL = f"""
+SELECT collector, place, dst_host, n FROM (
+  SELECT collector, dst_host, n,
+         CAST(row_number() OVER (PARTITION BY collector ORDER BY n DESC, dst_host) AS INTEGER) AS place
+  FROM (SELECT f.collector, v.dst_host, count(*) AS n
+        FROM ({VALID_RECORDS_SQL}) v JOIN log_files f ON f.file_id = v.file_id GROUP BY ALL) c) r
+WHERE place <= {TOP_K}
+"""
+
+
+def host_report_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested hosts of each collecting node."""
+    return hosts.host_report_by_collector(_records(spark, tables_dir), log_files(spark, tables_dir), TOP_K)
+
+
+def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of session length (seconds) and of records per session."""
+    return sessions.session_quantiles(sessions.user_sessions(_records(spark, tables_dir)))

@@ -63,3 +63,14 @@ def test_frequent_words_bounds(spark):
     got = {r["word"]: r["n"] for r in TQ.approx_frequent_words(spark, _dir()).collect()}
     assert {w for w, n in counts.items() if n >= t + 0.001 * total} <= set(got)
     assert all(counts[w] >= t - 0.001 * total and abs(n - counts[w]) <= 0.001 * total for w, n in got.items())
+
+
+def test_session_quantiles_rank_within_one_percent(spark):
+    sessions = _exact(f"SELECT epoch_us(session_end) - epoch_us(session_start) - 1800000000, n FROM ({A.USER_SESSIONS_SQL}) s")
+    durations = sorted(d / 1_000_000 for d, _ in sessions)
+    sizes = sorted(n for _, n in sessions)
+    h = len(sessions)
+    for r in A.session_duration_quantiles(spark, _dir()).collect():
+        for ordered, value in ((durations, r["duration_s"]), (sizes, r["records"])):
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
+            assert ranks and min(abs(k - r["q"] * h) for k in ranks) <= 0.01 * h + 1

@@ -63,6 +63,7 @@ CASES = [
     (A.unique_records_by_day, A.UNIQUE_RECORDS_BY_DAY_SQL),
     (A.param_shapes, A.PARAM_SHAPES_SQL),
     (A.user_sessions, A.USER_SESSIONS_SQL),
+    (A.host_report_by_collector, A.HOST_REPORT_BY_COLLECTOR_SQL),
 ]
 
 
