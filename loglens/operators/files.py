@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.paths import is_hidden
@@ -58,3 +58,33 @@ def delivery_lag_by_collector(files: DataFrame) -> DataFrame:
         F.avg(lag_s).alias("mean_lag_s"),
         F.max(lag_s).alias("max_lag_s"),
     )
+
+
+# Silence between deliveries that counts as a gap (seconds): one hour.
+DEFAULT_GAP_SECONDS = 3600
+
+
+def collector_gaps(files: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Per collecting node, each stretch of at least ``gap_seconds`` between consecutive file arrivals.
+
+    Columns ``collector``, ``gap_start`` (the arrival before the gap),
+    ``gap_end`` (the next arrival) and ``gap_s``. Arrivals in one
+    ``gap_seconds``-long bucket are always closer than a gap, so only the
+    first and last arrival of each (collector, bucket) matter: a map-side
+    combined aggregate, after which each collector orders at most one row per
+    bucket of its time span.
+    """
+    gap_us = gap_seconds * 1_000_000
+    arrivals = files.select("collector", F.unix_micros("arrived_at").alias("us"))
+    pieces = arrivals.groupBy("collector", F.floor(F.col("us") / F.lit(gap_us)).alias("bucket")).agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us")
+    )
+    by_time = Window.partitionBy("collector").orderBy("first_us")
+    with_prev = pieces.withColumn("prev_us", F.lag("last_us").over(by_time))
+    gaps = with_prev.where(F.col("first_us") - F.col("prev_us") >= F.lit(gap_us))
+    return gaps.select(
+        "collector",
+        F.timestamp_micros("prev_us").alias("gap_start"),
+        F.timestamp_micros("first_us").alias("gap_end"),
+        ((F.col("first_us") - F.col("prev_us")) / F.lit(1_000_000)).cast("double").alias("gap_s"),
+    )

@@ -186,3 +186,11 @@ def host_report_by_collector(records: DataFrame, files: DataFrame, k: int = 10)
     per_collector = joined.groupBy("collector", "dst_host").agg(F.sum("n").alias("n"))
     top = top_k_per_group(per_collector, ["collector"], ranking_order(), k)
     return top.select("collector", F.col("place").cast("int"), "dst_host", F.col("n").cast("bigint"))
+
+
+def host_first_seen(records: DataFrame) -> DataFrame:
+    """First and last UTC day each host appears on, with its records on dated lines (``dst_host``, ``first_day``, ``last_day``, ``n``)."""
+    dated = with_event_day(records)
+    return dated.groupBy("dst_host").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n")
+    )

@@ -483,3 +483,16 @@ def host_report_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of session length (seconds) and of records per session."""
     return sessions.session_quantiles(sessions.user_sessions(_records(spark, tables_dir)))
+
+
+HOST_FIRST_SEEN_SQL = f"""
+SELECT dst_host, min(CAST(substr(date, 1, 10) AS DATE)) AS first_day, max(CAST(substr(date, 1, 10) AS DATE)) AS last_day,
+       count(*) AS n
+FROM (SELECT *, {EVENT_TIME_SQL} AS ts FROM ({VALID_RECORDS_SQL}) r) v
+WHERE ts IS NOT NULL GROUP BY dst_host
+"""
+
+
+def host_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day each destination host appears on."""
+    return hosts.host_first_seen(_records(spark, tables_dir))

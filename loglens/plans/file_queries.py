@@ -63,3 +63,18 @@ FROM log_files GROUP BY collector
 def delivery_lag_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files per collecting node with mean and largest delay from writing to arrival."""
     return files.delivery_lag_by_collector(log_files(spark, tables_dir))
+
+
+COLLECTOR_GAPS_SQL = f"""
+SELECT collector, make_timestamp(prev_us) AS gap_start, make_timestamp(us) AS gap_end,
+       CAST((us - prev_us) / 1000000 AS DOUBLE) AS gap_s
+FROM (SELECT collector, epoch_us(arrived_at) AS us,
+             lag(epoch_us(arrived_at)) OVER (PARTITION BY collector ORDER BY arrived_at) AS prev_us
+      FROM log_files) a
+WHERE us - prev_us >= {files.DEFAULT_GAP_SECONDS * 1_000_000}
+"""
+
+
+def collector_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours or more without a delivered file, per collecting node."""
+    return files.collector_gaps(log_files(spark, tables_dir))

@@ -64,6 +64,8 @@ CASES = [
     (A.param_shapes, A.PARAM_SHAPES_SQL),
     (A.user_sessions, A.USER_SESSIONS_SQL),
     (A.host_report_by_collector, A.HOST_REPORT_BY_COLLECTOR_SQL),
+    (A.host_first_seen, A.HOST_FIRST_SEEN_SQL),
+    (FQ.collector_gaps, FQ.COLLECTOR_GAPS_SQL),
 ]
 
 
