@@ -8,7 +8,7 @@ for Spark strings is UTF-8 byte order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import formats
@@ -194,3 +194,20 @@ def host_first_seen(records: DataFrame) -> DataFrame:
     return dated.groupBy("dst_host").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n")
     )
+
+
+def host_weekly_trend(records: DataFrame) -> DataFrame:
+    """Per host and ISO week (starting Monday, UTC): records and the change from the week before.
+
+    ``change`` is ``n`` minus the host's records in the previous calendar
+    week (zero when it had none). Weeks come from the date text, so the
+    session time zone plays no part; each host's window holds at most one
+    row per week of span.
+    """
+    dated = with_event_day(records)
+    monday = F.date_sub(F.col("day"), F.pmod(F.dayofweek("day") + F.lit(5), F.lit(7)))
+    weekly = dated.groupBy("dst_host", monday.alias("week_start")).agg(F.count(F.lit(1)).alias("n"))
+    by_week = Window.partitionBy("dst_host").orderBy("week_start")
+    prev_week = F.lag("week_start").over(by_week)
+    prev_n = F.when(F.datediff("week_start", prev_week) == 7, F.lag("n").over(by_week)).otherwise(F.lit(0))
+    return weekly.select("dst_host", "week_start", "n", (F.col("n") - prev_n).cast("bigint").alias("change"))

@@ -496,3 +496,18 @@ WHERE ts IS NOT NULL GROUP BY dst_host
 def host_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last day each destination host appears on."""
     return hosts.host_first_seen(_records(spark, tables_dir))
+
+
+HOST_WEEKLY_TREND_SQL = f"""
+SELECT dst_host, week_start, n,
+       n - CASE WHEN lag(week_start) OVER w = week_start - INTERVAL 7 DAY THEN lag(n) OVER w ELSE 0 END AS change
+FROM (SELECT dst_host, CAST(date_trunc('week', CAST(substr(date, 1, 10) AS DATE)) AS DATE) AS week_start, count(*) AS n
+      FROM (SELECT *, {EVENT_TIME_SQL} AS ts FROM ({VALID_RECORDS_SQL}) r) v
+      WHERE ts IS NOT NULL GROUP BY ALL) c
+WINDOW w AS (PARTITION BY dst_host ORDER BY week_start)
+"""
+
+
+def host_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per host and week, with the change from the previous week."""
+    return hosts.host_weekly_trend(_records(spark, tables_dir))

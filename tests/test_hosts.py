@@ -101,3 +101,16 @@ def test_share_sums_to_one(spark):
     shares = {r["dst_host"]: r["share"] for r in hosts.host_share(counts).collect()}
     assert shares == {"a": 0.25, "b": 0.75}
     assert abs(sum(shares.values()) - 1) < 1e-12
+
+
+def test_weekly_trend_weeks_start_on_monday_and_missing_weeks_count_as_zero(spark):
+    rows = [
+        ("h", "2024-01-01 10:00:00"),  # Monday
+        ("h", "2024-01-07 23:59:59"),  # Sunday of the same week
+        ("h", "2024-01-08 00:00:00"),  # next Monday
+        ("h", "2024-01-22 12:00:00"),  # two weeks later, the week between is empty
+        ("h", "2024-01-22 12:00:01"),
+    ]
+    recs = spark.createDataFrame(rows, "dst_host string, date string")
+    got = sorted((str(r["week_start"]), r["n"], r["change"]) for r in hosts.host_weekly_trend(recs).collect())
+    assert got == [("2024-01-01", 2, 2), ("2024-01-08", 1, -1), ("2024-01-22", 2, 2)]

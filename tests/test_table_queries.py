@@ -66,6 +66,7 @@ CASES = [
     (A.host_report_by_collector, A.HOST_REPORT_BY_COLLECTOR_SQL),
     (A.host_first_seen, A.HOST_FIRST_SEEN_SQL),
     (FQ.collector_gaps, FQ.COLLECTOR_GAPS_SQL),
+    (A.host_weekly_trend, A.HOST_WEEKLY_TREND_SQL),
 ]
 
 
