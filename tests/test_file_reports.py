@@ -5,6 +5,7 @@ import datetime as dt
 from loglens.operators import files
 
 
+# File rows in these tests are made up for the tests.
 def _files(spark, rows):
     return spark.createDataFrame(
         [(i, f"f{i}", c, dt.datetime.fromisoformat(a)) for i, (c, a) in enumerate(rows)],

@@ -53,6 +53,7 @@ def test_missing_root_fails(spark, scratch_dir):
 def test_truncated_gzip_fails_unless_tolerant(spark, scratch_dir):
     root = os.path.join(scratch_dir, "root")
     _write(os.path.join(root, "good.log"), "g1\ng2\n")
+    # Made up for the test: a gzip file deliberately cut to three quarters of its bytes.
     body = "\n".join(f"line {i} " + "x" * (i % 7) for i in range(4000)).encode()
     data = gzip.compress(body)
     _write(os.path.join(root, "cut.log.gz"), "", raw=data[: len(data) * 3 // 4])

@@ -5,6 +5,7 @@ import os
 from loglens.operators import hosts
 from loglens.plans import host_report
 
+# Log lines in these tests are made up for the tests (documentation addresses, example hosts).
 PREFIX = "2024-01-01 00:00:00,x,x,{user},x,x,x,x,192.0.2.1,x,{host},/p{i},198.51.100.{u}"
 
 

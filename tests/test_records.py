@@ -2,6 +2,7 @@
 
 from loglens.operators import records, sessions
 
+# Log lines in these tests are made up for the tests (documentation addresses, example hosts).
 PREFIX = "2024-01-01 00:00:00,x,x,u1,x,x,x,x,192.0.2.1,x"
 
 # (suffix after the ten-field prefix, expected status)

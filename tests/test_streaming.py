@@ -5,6 +5,7 @@ import time
 
 from loglens.streaming import jobs
 
+# Log lines and files in these tests are made up for the tests.
 LINE = "2024-01-01 00:00:{s:02d},x,x,u{u},x,x,x,x,192.0.2.1,x,{host},/p,198.51.100.1"
 
 
