@@ -211,3 +211,15 @@ def host_weekly_trend(records: DataFrame) -> DataFrame:
     prev_week = F.lag("week_start").over(by_week)
     prev_n = F.when(F.datediff("week_start", prev_week) == 7, F.lag("n").over(by_week)).otherwise(F.lit(0))
     return weekly.select("dst_host", "week_start", "n", (F.col("n") - prev_n).cast("bigint").alias("change"))
+
+
+def user_ip_churn(records: DataFrame) -> DataFrame:
+    """Per user and UTC day: records and distinct user addresses (``user_id``, ``day``, ``n``, ``ips``).
+
+    Many addresses for one user in a day point to rotating addresses; the
+    probe account shows up here as well.
+    """
+    dated = with_event_day(records)
+    return dated.groupBy("user_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("user_ip").alias("ips")
+    )

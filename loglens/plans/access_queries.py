@@ -511,3 +511,15 @@ WINDOW w AS (PARTITION BY dst_host ORDER BY week_start)
 def host_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per host and week, with the change from the previous week."""
     return hosts.host_weekly_trend(_records(spark, tables_dir))
+
+
+USER_IP_CHURN_SQL = f"""
+SELECT user_id, CAST(substr(date, 1, 10) AS DATE) AS day, count(*) AS n, count(DISTINCT user_ip) AS ips
+FROM (SELECT *, {EVENT_TIME_SQL} AS ts FROM ({VALID_RECORDS_SQL}) r) v
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def user_ip_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct addresses per user and day."""
+    return hosts.user_ip_churn(_records(spark, tables_dir))

@@ -67,6 +67,7 @@ CASES = [
     (A.host_first_seen, A.HOST_FIRST_SEEN_SQL),
     (FQ.collector_gaps, FQ.COLLECTOR_GAPS_SQL),
     (A.host_weekly_trend, A.HOST_WEEKLY_TREND_SQL),
+    (A.user_ip_churn, A.USER_IP_CHURN_SQL),
 ]
 
 
