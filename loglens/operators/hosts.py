@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import formats
-from loglens.functions.records import BLANK_CHARS
+from loglens.functions.records import BLANK_CHARS, truncate_to_hour
 from loglens.operators.ranking import number_rows, top_k, top_k_per_group
-from loglens.operators.records import with_event_day
+from loglens.operators.records import with_event_day, with_event_time
 
 
 # Upper-case and lower-case ASCII letters, for case folding that leaves other scripts alone.
@@ -223,3 +223,9 @@ def user_ip_churn(records: DataFrame) -> DataFrame:
     return dated.groupBy("user_id", "day").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("user_ip").alias("ips")
     )
+
+
+def server_ip_hourly_load(records: DataFrame) -> DataFrame:
+    """Records per serving address and UTC hour (``server_ip``, ``hour``, ``n``), for dated records."""
+    timed = with_event_time(records)
+    return timed.groupBy("server_ip", truncate_to_hour("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))

@@ -523,3 +523,15 @@ WHERE ts IS NOT NULL GROUP BY 1, 2
 def user_ip_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and distinct addresses per user and day."""
     return hosts.user_ip_churn(_records(spark, tables_dir))
+
+
+SERVER_IP_HOURLY_LOAD_SQL = f"""
+SELECT server_ip, date_trunc('hour', ts) AS hour, count(*) AS n
+FROM (SELECT server_ip, {EVENT_TIME_SQL} AS ts FROM ({VALID_RECORDS_SQL}) r) v
+WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
+def server_ip_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per serving address and UTC hour."""
+    return hosts.server_ip_hourly_load(_records(spark, tables_dir))

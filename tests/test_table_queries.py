@@ -68,6 +68,7 @@ CASES = [
     (FQ.collector_gaps, FQ.COLLECTOR_GAPS_SQL),
     (A.host_weekly_trend, A.HOST_WEEKLY_TREND_SQL),
     (A.user_ip_churn, A.USER_IP_CHURN_SQL),
+    (A.server_ip_hourly_load, A.SERVER_IP_HOURLY_LOAD_SQL),
 ]
 
 
