@@ -224,6 +224,35 @@ def read_status_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     return results.read_latest(spark, result_dir, ["status"]).select("status", "n")
 
 
+def start_status_by_collector(
+    spark: SparkSession, input_dir: str, files: DataFrame, result_dir: str, checkpoint_dir: str,
+    available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
+) -> StreamingQuery:
+    """Running line count per collecting node and validation status.
+
+    ``files`` is the static file table (``path`` relative to ``input_dir``,
+    ``collector``); each micro-batch joins its lines to it by path. Lines are
+    counted per (path, status) before the join, so the join sees a few rows
+    per file; files missing from the table count under a null collector.
+    """
+    statuses = records.classify_lines(stream_lines(spark, input_dir))
+    per_file = statuses.groupBy("path", "status").agg(F.count(F.lit(1)).alias("n"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        # The batch holds one row per (path, status) updated in it: join to the
+        # file table, then keep running totals per (collector, status) as an
+        # update log keyed by path as well, so replays overwrite their own rows.
+        joined = batch.join(files.select("path", "collector"), "path", "left")
+        results.write_batch(joined.select("path", "collector", "status", "n"), result_dir, batch_id)
+
+    return _start(per_file, emit, checkpoint_dir, available_now, interval, output_mode="update")
+
+
+def read_status_by_collector(spark: SparkSession, result_dir: str) -> DataFrame:
+    latest = results.read_latest(spark, result_dir, ["path", "status"])
+    return latest.groupBy("collector", "status").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def start_unique_record_count(
     spark: SparkSession, input_dir: str, result_dir: str, checkpoint_dir: str,
     available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
