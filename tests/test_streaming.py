@@ -187,3 +187,16 @@ def test_late_records_in_one_batch_follow_file_order(spark, scratch_dir):
         ("2.log", "2024-01-01 11:49:59", "2024-01-01 11:50:00"),
         ("3.log", "2024-01-01 12:49:59", "2024-01-01 12:50:00"),
     ]
+
+
+def test_status_by_collector_joins_lines_to_the_file_table(spark, scratch_dir):
+    root, res, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "res", "ckpt"))
+    now = time.time()
+    _put(root, "c1/a.log", [LINE.format(s=1, u=1, host="h"), "TIME_STAMP,x"], now - 50)
+    files = spark.createDataFrame([("c1/a.log", "c1"), ("c2/b.log", "c2")], "path string, collector string")
+    jobs.start_status_by_collector(spark, root, files, res, ckpt, available_now=True).awaitTermination()
+    _put(root, "c2/b.log", [LINE.format(s=2, u=2, host="h"), ""], now - 40)
+    _put(root, "unknown.log", ["short"], now - 30)
+    jobs.start_status_by_collector(spark, root, files, res, ckpt, available_now=True).awaitTermination()
+    got = sorted((tuple(r) for r in jobs.read_status_by_collector(spark, res).collect()), key=repr)
+    assert got == sorted([("c1", "ok", 1), ("c1", "header", 1), ("c2", "ok", 1), ("c2", "too_short", 1), (None, "too_short", 1)], key=repr)
