@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = staged(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
     seen = None
-    while (now := tuple(edges.agg(F.count("*"), F.sum("v"), F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(1 << 40)))).first())) != seen:
+    while (now := tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())) != seen:
         seen = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_pairs, exact_copies, packing, personal_data, shard_shuffle
+from loglens.llm import byte_pairs, exact_copies, lattice_dedup, packing, personal_data, shard_shuffle, shingle_join
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -69,3 +69,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in base),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    found = shingle_join.near_duplicates(documents(spark, tables_dir), words=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine reaches 0.93."""
+    return lattice_dedup.near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.93)
