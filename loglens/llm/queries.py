@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_pairs, exact_copies, lattice_dedup, packing, personal_data, shard_shuffle, shingle_join
+from loglens.llm import byte_pairs, exact_copies, lattice_dedup, packing, passages, personal_data, shard_shuffle, shingle_join
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -80,3 +80,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine reaches 0.93."""
     return lattice_dedup.near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.93)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document after every 35-word passage that also occurs elsewhere is taken out."""
+    docs = documents(spark, tables_dir)
+    cleaned = passages.without_repeats(docs, window=35).select("id", "key", "n_removed", F.sha2("kept", 256).alias("cleaned_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    whole = docs.select(
+        "doc_id", F.xxhash64("text").alias("key"), F.sha2(words, 256).alias("whole_sha256"),
+        F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1).cast("bigint").alias("n_words"))
+    both = whole.join(cleaned, whole["doc_id"].eqNullSafe(cleaned["id"]) & (whole["key"] == cleaned["key"]), "left")
+    return both.select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("cleaned_sha256", "whole_sha256").alias("kept_sha256"))

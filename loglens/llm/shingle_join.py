@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import components, tasks_for_groups
-from loglens.llm.staging import staged
+from loglens.llm.staging import keyed, staged, texts_of
 from loglens.llm.words import mixed, run_hashes, word_hashes
 
 #: Shingles that one task compares at a time, in each of two blocks.
@@ -43,10 +43,6 @@ def signature(own: np.ndarray) -> int:
     return int(mixed(own, 7).sum(dtype=np.uint64) >> np.uint64(1)) if len(own) else -1
 
 
-def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    return docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
-
-
 def near_duplicates(docs: DataFrame, words: int, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every row: ``id``, ``key`` (hash of the text), ``n_shingles`` and ``component_id``.
 
@@ -109,7 +105,7 @@ def similar_sets(docs: DataFrame, measured: DataFrame, words: int, percent: int,
                 found = [shingles(t, words).tobytes() for t in part.column(3).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(found, pa.binary())], ["node", "n", "component", "shingles"])
 
-    texts = keyed(docs, id_column, text_column).alias("t").join(wanted.alias("w"), F.col("t.id").eqNullSafe(F.col("w.id")) & (F.col("t.key") == F.col("w.key")))
+    texts = texts_of(keyed(docs, id_column, text_column), wanted)
     members = texts.select("node", "n", "component", "text").mapInArrow(sets, "node bigint, n bigint, component bigint, shingles binary")
     dealt = tasks_for_groups(staged(members), "component", "node", "n", BLOCK_SHINGLES)
 

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of the table that ``texts_of`` broadcasts at most.
+SLOTS = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +32,21 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``key`` (a hash of the text) and ``text``; id and key name a document between steps."""
+    return docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
+
+
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (id, key and more) with the ``text`` of each, from ``keyed`` documents.
+
+    Most texts that are not wanted are left out before the shuffle, by the slots that the
+    wanted keys fall in: a table of at most ``SLOTS`` rows, whatever the input.
+    """
+    slot = F.pmod(F.col("key"), F.lit(SLOTS))
+    slots = wanted.select(slot.alias("slot")).distinct()
+    near = documents.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
+    texts, w = near.select("id", "key", "text").alias("t"), wanted.alias("w")
+    return texts.join(w, F.col("t.id").eqNullSafe(F.col("w.id")) & (F.col("t.key") == F.col("w.key"))).select("w.*", "t.text")

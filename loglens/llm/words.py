@@ -48,9 +48,13 @@ def word_hashes(data: bytes, bounds: tuple[np.ndarray, np.ndarray] | None = None
     return mixed((sums[ends] - sums[starts]) * powers(len(data), up=False)[starts])
 
 
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of words from a start to before an end."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(words * powers(len(words)))])
+    return mixed((sums[ends] - sums[starts]) * powers(len(words) + 1, up=False)[starts])
+
+
 def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """One hash for each run of n words, in order; none if there are fewer."""
-    if len(words) < n:
-        return np.empty(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(words * powers(len(words)))])
-    return mixed((sums[n:] - sums[:-n]) * powers(len(words), up=False)[: len(words) - n + 1])
+    starts = np.arange(len(words) - n + 1)
+    return span_hashes(words, starts, starts + n) if len(starts) else np.empty(0, np.uint64)
