@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_pairs, exact_copies, lattice_dedup, packing, passages, personal_data, shard_shuffle, shingle_join
+from loglens.llm import byte_pairs, exact_copies, language_model, lattice_dedup, packing, passages, personal_data, shard_shuffle, shingle_join
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -92,3 +92,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1).cast("bigint").alias("n_words"))
     both = whole.join(cleaned, whole["doc_id"].eqNullSafe(cleaned["id"]) & (whole["key"] == cleaned["key"]), "left")
     return both.select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("cleaned_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents read like those labelled as good, by perplexity."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    return language_model.judge(docs, labels.where("quality = 1")).drop("text")

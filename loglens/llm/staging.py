@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows of the table that ``texts_of`` broadcasts at most.
+#: Rows of the table that ``among`` broadcasts at most.
 SLOTS = 1 << 20
 
 
@@ -39,14 +39,18 @@ def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
 
 
-def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` (id, key and more) with the ``text`` of each, from ``keyed`` documents.
+def among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose value in ``column`` is not in ``wanted``.
 
-    Most texts that are not wanted are left out before the shuffle, by the slots that the
-    wanted keys fall in: a table of at most ``SLOTS`` rows, whatever the input.
+    Both sides' values fall into slots; the slots in use, at most ``SLOTS`` rows whatever
+    the input, are broadcast. A join afterwards then shuffles little more than it keeps.
     """
-    slot = F.pmod(F.col("key"), F.lit(SLOTS))
-    slots = wanted.select(slot.alias("slot")).distinct()
-    near = documents.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    texts, w = near.select("id", "key", "text").alias("t"), wanted.alias("w")
+    slot = F.pmod(F.xxhash64(column), F.lit(SLOTS))
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+
+
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (id, key and more) with the ``text`` of each, from ``keyed`` documents."""
+    texts, w = among(documents, wanted, "key").alias("t"), wanted.alias("w")
     return texts.join(w, F.col("t.id").eqNullSafe(F.col("w.id")) & (F.col("t.key") == F.col("w.key"))).select("w.*", "t.text")
