@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-from urllib.parse import unquote, urlsplit
-
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,13 +32,14 @@ def strip_scheme(path: Column | str) -> Column:
 
 
 def root_prefix(root: str) -> str:
-    """The path part of a root directory, as ``strip_scheme`` leaves file paths under it."""
-    parts = urlsplit(root)
-    if parts.scheme and len(parts.scheme) > 1:
-        path = unquote(parts.path)
-    else:
-        path = os.path.abspath(root)
-    return path.rstrip("/") + "/"
+    """The path part of a root directory, as ``strip_scheme`` leaves file paths under it.
+
+    A relative root is resolved by the file system it lies on, as Spark's readers do.
+    """
+    context = SparkContext._active_spark_context
+    path = context._jvm.org.apache.hadoop.fs.Path(root)
+    whole = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path)
+    return whole.toUri().getPath().rstrip("/") + "/"
 
 
 def relative_to(path: Column | str, root: str, encoded: bool = False) -> Column:

@@ -23,6 +23,8 @@ from loglens.operators.text import word_counts
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Size (log2 of the buckets) of the sketch kept for each host; one with few users stays small.
+HOST_SKETCH_BITS = 14
 # Accuracy parameter of percentile_approx; the rank error is about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,7 +38,7 @@ def approx_host_users(records: DataFrame) -> DataFrame:
     """Per host: exact record count and estimated distinct users."""
     return records.groupBy("dst_host").agg(
         F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(HOST_SKETCH_BITS))).alias("users"),
     )
 
 

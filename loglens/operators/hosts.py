@@ -48,7 +48,8 @@ def top_hosts(counts: DataFrame, k: int = 10, threshold: int = 0) -> DataFrame:
 
 def ranked_hosts(counts: DataFrame, threshold: int) -> DataFrame:
     """Every host above ``threshold`` with its 1-based ``place`` in the ranking."""
-    return number_rows(hosts_above(counts, threshold), ranking_order(), "place")
+    ranked = number_rows(hosts_above(counts, threshold), ranking_order(), "place")
+    return ranked.withColumn("place", F.col("place").cast("int"))
 
 
 def report_lines(top: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def count_first(counts: DataFrame) -> DataFrame:
 
 def rank_hosts(counts: DataFrame) -> DataFrame:
     """Every host with its place: count descending, then host ascending (``place``, ``dst_host``, ``n``)."""
-    return number_rows(counts, ranking_order(), "place").select("place", "dst_host", "n")
+    return number_rows(counts, ranking_order(), "place").select(F.col("place").cast("int").alias("place"), "dst_host", "n")
 
 
 def host_daily_report(records: DataFrame, k: int = 10) -> DataFrame:

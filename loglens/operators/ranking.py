@@ -77,7 +77,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "place") ->
     # One row per partition: bounded by the partition count, safe to broadcast.
     return stable.join(F.broadcast(offsets), "_part").select(
         *columns,
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias(name),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias(name),
     )
 
 

@@ -3,18 +3,18 @@
 Only the top level of the input directory is read. Hidden files (names
 starting with ``_`` or ``.``) and empty files contribute nothing. Every
 output line ends with a newline, so lines of input files without a final
-newline are never fused. Targets are replaced.
+newline are never fused. A target is replaced once its successor is complete;
+one that overlaps the input is refused.
 
 * ``compact_files``: at most ``n`` outputs, lines in any order. Input splits
-  are merged with ``coalesce``, so no shuffle happens; when more outputs than
-  input splits are asked for, rows are spread round-robin instead.
+  are merged with ``coalesce``, so no shuffle happens.
 * ``compact_files_ordered``: at most ``n`` outputs whose concatenation in
   name order is the input files in name order (UTF-8 bytes), each in line
   order. Lines are range-partitioned on (file, split, position) and sorted
   within each output.
 * ``merge_to_single_file``: the ordered form with one output.
 
-Usage: ``spark-submit -m loglens.plans.compact INPUT_DIR OUTPUT_DIR [N] [--ordered]``
+Usage: ``spark-submit loglens/plans/compact.py INPUT_DIR OUTPUT_DIR [N] [--ordered]``
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.ranking import number_file_lines
 from loglens.session import build_session
-from loglens.sinks.targets import check_replaceable
-from loglens.sources.files import positioned_lines, scan_text
+from loglens.sinks.targets import replace_folder
+from loglens.sources.files import positioned_lines, scan_text, top_level_lines
 
 DEFAULT_OUTPUTS = 4
 
@@ -44,11 +44,8 @@ def compact_files(spark: SparkSession, input_dir: str, output_dir: str, n: int =
     """Merge into at most ``n`` files; returns the elapsed time in seconds."""
     _check(n)
     started = time.monotonic()
-    lines = scan_text(spark, input_dir, recursive=False)
-    parts = lines.rdd.getNumPartitions()
-    merged = lines.coalesce(n) if n <= parts else lines.repartition(n)
-    check_replaceable(spark, output_dir)
-    merged.write.mode("overwrite").text(output_dir)
+    merged = top_level_lines(spark, input_dir).select("line").coalesce(n)
+    replace_folder(merged, output_dir, "text", inputs=[input_dir])
     elapsed = time.monotonic() - started
     log.info("compacted %s into %s in %.3f s", input_dir, output_dir, elapsed)
     print(f"compact_files: {elapsed:.3f} s")
@@ -61,11 +58,10 @@ def compact_files_ordered(
     """Merge into at most ``n`` files keeping file and line order; returns seconds."""
     _check(n)
     started = time.monotonic()
-    lines = positioned_lines(spark, input_dir, recursive=False)
+    lines = top_level_lines(spark, input_dir)
     keys = ["file", "block", "row"]
     ordered = lines.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    check_replaceable(spark, output_dir)
-    ordered.select("line").write.mode("overwrite").text(output_dir)
+    replace_folder(ordered.select("line"), output_dir, "text", inputs=[input_dir])
     elapsed = time.monotonic() - started
     log.info("merged %s into %s (ordered) in %.3f s", input_dir, output_dir, elapsed)
     return elapsed

@@ -10,7 +10,7 @@ writes two outputs, both replaced on every run:
 
 Places order hosts by count descending, then host ascending (UTF-8 bytes).
 
-Usage: ``spark-submit -m loglens.plans.host_report INPUT THRESHOLD OUTPUT``
+Usage: ``spark-submit loglens/plans/host_report.py INPUT THRESHOLD OUTPUT``
 """
 
 from __future__ import annotations

@@ -11,10 +11,6 @@ from loglens.sinks.targets import check_replaceable
 from loglens.sinks.text import write_lines
 
 
-# Most tasks that write one day's folder of the partitioned records table.
-WRITERS_PER_DAY = 32
-
-
 def export_clean_records(lines: DataFrame, output: str) -> DataFrame:
     """Write every valid line as a six-field text record to ``output`` (replaced).
 
@@ -30,11 +26,9 @@ def write_records_table(lines: DataFrame, output: str, partition_by_day: bool =
 
     With ``partition_by_day`` the table gets a ``day`` partition column (the
     UTC day of a readable date, null otherwise), so queries that filter on
-    days read only those folders. Rows are clustered by (day, salt) before
-    the write: each day is spread over at most ``WRITERS_PER_DAY`` tasks, so a
-    day holding a large share of the rows is not written by one task, and
-    the number of files per day stays bounded. The salt is a hash of the row,
-    so a retried task sends every row to the same writer.
+    days read only those folders. Rows are rebalanced by day before the
+    write: adaptive execution splits a large day over as many tasks as its
+    size needs and lets small days share one.
     """
     check_replaceable(lines.sparkSession, output)
     parsed = records.parse_records(lines)
@@ -44,8 +38,7 @@ def write_records_table(lines: DataFrame, output: str, partition_by_day: bool =
     dated = parsed.withColumn(
         "day", F.when(R.event_time("date").isNotNull(), F.substring("date", 1, 10).try_cast("date"))
     )
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in parsed.columns]), F.lit(WRITERS_PER_DAY))
-    dated.repartition("day", salt).write.mode("overwrite").partitionBy("day").parquet(output)
+    dated.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(output)
 
 
 def write_quarantine(lines: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ seen at least ``threshold`` times, and prints how often each character occurs
 across those words (each word counted once). The printed result has at most
 one row per distinct character, so collecting it is bounded by the alphabet.
 
-Usage: ``spark-submit -m loglens.plans.word_chars INPUT THRESHOLD``
+Usage: ``spark-submit loglens/plans/word_chars.py INPUT THRESHOLD``
 """
 
 from __future__ import annotations

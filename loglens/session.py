@@ -7,6 +7,7 @@ shuffle partitions for the data size) always wins.
 
 from __future__ import annotations
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -33,6 +34,9 @@ def build_session(app_name: str, master: str | None = None, **settings: str) ->
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULTS, **settings}.items():
+    SparkContext._ensure_initialized()
+    deployed = SparkConf()
+    defaults = {k: v for k, v in DEFAULTS.items() if not deployed.contains(k)}
+    for key, value in {**defaults, **settings}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

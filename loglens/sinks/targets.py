@@ -1,7 +1,8 @@
-"""Safety check before a job replaces its output folder.
+"""Replacing a job's output folder safely.
 
-Jobs replace their targets (Spark's overwrite mode deletes the old folder
-first). To never delete data that a job did not write, a target is replaced
+``replace_folder`` writes beside the target and swaps the folders only after
+success, so a failed write leaves the old output in place, and it refuses a
+target that overlaps an input. To never displace data that a job did not write, a target is replaced
 only when it is absent or holds nothing but earlier Spark job output: part
 files, commit markers, checksum files, and partition folders (``key=value``)
 holding the same.
@@ -10,8 +11,10 @@ holding the same.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Names a Spark file write leaves in its output folder.
 _WRITER_FILE = re.compile(
@@ -46,3 +49,32 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(
             f"refusing to replace {path}: it holds files that no Spark job wrote there"
         )
+
+
+def check_apart(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
+    """Raise if ``output`` equals, contains or lies inside one of the inputs."""
+    fs, folder = _filesystem(spark, output)
+    own = f"{fs.makeQualified(folder)}/"
+    for path in inputs:
+        other_fs, other = _filesystem(spark, path)
+        theirs = f"{other_fs.makeQualified(other)}/"
+        if own.startswith(theirs) or theirs.startswith(own):
+            raise ValueError(f"refusing to write {output}: it overlaps the input {path}")
+
+
+def replace_folder(df: DataFrame, output: str, fmt: str, inputs: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to ``output``, in place of earlier Spark output there once the new one is complete.
+
+    Nothing is deleted: the earlier output moves to a hidden folder beside the new one.
+    """
+    spark = df.sparkSession
+    check_apart(spark, output, inputs)
+    check_replaceable(spark, output)
+    fs, folder = _filesystem(spark, output)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    beside = path(fs.makeQualified(folder).getParent(), f".{folder.getName()}-{uuid.uuid4().hex}")
+    df.write.format(fmt).partitionBy(*partition_by).save(beside.toString())
+    if fs.exists(folder):
+        fs.rename(folder, path(beside.getParent(), f".{folder.getName()}-before-{uuid.uuid4().hex}"))
+    if not fs.rename(beside, folder):
+        raise OSError(f"the new output is complete at {beside} but could not be moved to {output}")

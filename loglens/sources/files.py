@@ -63,6 +63,15 @@ def positioned_lines(spark: SparkSession, path: str, recursive: bool = False) ->
     )
 
 
+def top_level_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``positioned_lines`` of the files directly in a folder, whatever subfolders it has.
+
+    Files below are listed but not read: Spark drops them by the filter on their path.
+    """
+    lines = positioned_lines(spark, folder, recursive=True)
+    return lines.where(~F.contains(relative_to("file", folder), F.lit("/")))
+
+
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every visible, non-empty file under ``root`` at any depth: ``path``, ``size``, ``modified_at``.
 

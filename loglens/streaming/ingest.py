@@ -1,6 +1,6 @@
 """Command line of the streaming ingest job.
 
-Usage: ``spark-submit -m loglens.streaming.ingest INPUT_DIR OUTPUT_DIR CHECKPOINT_DIR [--available-now]``
+Usage: ``spark-submit loglens/streaming/ingest.py INPUT_DIR OUTPUT_DIR CHECKPOINT_DIR [--available-now]``
 
 Without ``--available-now`` the job runs until stopped, starting a
 micro-batch every 30 seconds; with it, it reads every file present and stops.

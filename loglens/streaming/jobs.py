@@ -20,6 +20,7 @@ from loglens.functions.paths import relative_to
 from loglens.functions.records import RECORD_FIELDS, record_text
 from loglens.operators import hosts, records, sessions
 from loglens.operators.approx import DISTINCT_RSD
+from loglens.sources.files import positioned_lines
 from loglens.streaming import results
 from loglens.streaming.sources import UNLIMITED_FILE_AGE, stream_files, stream_lines, stream_table
 
@@ -93,17 +94,14 @@ def start_ingest(
     ).select("record")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if preview_rows:
-                head = batch.limit(preview_rows).persist()
-                head.show(preview_rows, truncate=False)
-                if preview_dir:
-                    results.write_batch(head, preview_dir, batch_id)
-                head.unpersist()
-            results.write_batch(batch, output_dir, batch_id, fmt="text")
-        finally:
-            batch.unpersist()
+        results.write_batch(batch, output_dir, batch_id, fmt="text")
+        if preview_rows:
+            written = positioned_lines(batch.sparkSession, results.batch_folder(output_dir, batch_id))
+            first = written.orderBy("file", "block", "row").select(F.col("line").alias("record")).limit(preview_rows)
+            head = batch.sparkSession.createDataFrame(first.collect(), first.schema)
+            head.show(preview_rows, truncate=False)
+            if preview_dir:
+                results.write_batch(head, preview_dir, batch_id)
 
     return _start(lines, emit, checkpoint_dir, available_now, interval)
 

@@ -27,7 +27,29 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch_id={int(batch_id)}"
 
 
+def claim(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Mark a result folder as the running stream's own; raise if it is another's.
+
+    Batches are numbered from 0 in every checkpoint, so a stream with a new checkpoint
+    would otherwise replace the output of an earlier one.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        return
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    top = path(folder)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    mark = path(top, f"_query_{query}")
+    if fs.exists(mark):
+        return
+    names = [s.getPath().getName() for s in fs.listStatus(top)] if fs.exists(top) else []
+    if any(n.startswith("_query_") for n in names) or (batch_id == 0 and any(n.startswith("batch_id=") for n in names)):
+        raise FileExistsError(f"{folder} holds the output of a stream with another checkpoint; choose a new folder")
+    fs.create(mark, True).close()
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    claim(df.sparkSession, folder, batch_id)
     target = batch_folder(folder, batch_id)
     check_replaceable(df.sparkSession, target)
     writer = df.write.mode("overwrite").format(fmt)

@@ -31,7 +31,7 @@ def test_word_counts_add_up_to_tokens(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark):
-    raw = access_lines(spark, _dir(), spread_small=False)
+    raw = access_lines(spark, _dir())
 
     def ranked(df):
         counts = hosts.host_counts(records.parse_records(df))
@@ -40,6 +40,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = ranked(raw.coalesce(1))
     many = ranked(raw.repartition(17))
     assert one == many
-    words_one = sorted(tuple(r) for r in text.word_counts(text_lines(spark, _dir(), spread_small=False).coalesce(1)).collect())
+    words_one = sorted(tuple(r) for r in text.word_counts(text_lines(spark, _dir()).coalesce(1)).collect())
     words_many = sorted(tuple(r) for r in text.word_counts(text_lines(spark, _dir()).repartition(11)).collect())
     assert words_one == words_many

@@ -24,27 +24,23 @@ def test_tokens(spark, line, tokens):
     assert got == tokens
 
 
-# A short word list: nine lines of lower-case words, the last one empty.
+# Six lines made up for this test, one of them empty.
 SAMPLE = [
-    "one two three",
-    "one apple banana",
-    "counter five six",
-    "one counter three",
-    "apple banana five",
-    "eight fiver helga",
-    "seven siz twenty",
-    "one counter three",
+    "river stone river",
+    "lamp stone",
+    "river mist lamp",
+    "cloud",
     "",
+    "fern stone mist",
 ]
 
 
 @pytest.mark.parametrize(
     "threshold,expected",
     [
-        (2, "a=4 b=1 c=1 e=6 f=1 h=1 i=1 l=1 n=4 o=2 p=2 r=2 t=2 u=1 v=1"),
-        (3, "c=1 e=4 h=1 n=2 o=2 r=2 t=2 u=1"),
-        (4, "e=1 n=1 o=1"),
-        (5, ""),
+        (2, "a=1 e=2 i=2 l=1 m=2 n=1 o=1 p=1 r=2 s=2 t=2 v=1"),
+        (3, "e=2 i=1 n=1 o=1 r=2 s=1 t=1 v=1"),
+        (4, ""),
     ],
 )
 def test_frequent_word_chars_on_the_sample(spark, threshold, expected):
