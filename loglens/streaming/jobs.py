@@ -98,7 +98,7 @@ def start_ingest(
         if preview_rows:
             written = positioned_lines(batch.sparkSession, results.batch_folder(output_dir, batch_id))
             first = written.orderBy("file", "block", "row").select(F.col("line").alias("record")).limit(preview_rows)
-            head = batch.sparkSession.createDataFrame(first.collect(), first.schema)
+            head = batch.sparkSession.createDataFrame(first.collect(), first.schema).coalesce(1)
             head.show(preview_rows, truncate=False)
             if preview_dir:
                 results.write_batch(head, preview_dir, batch_id)
