@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loglens.llm.staging import staged
 
 #: Bytes of distinct content a task's table holds before it spills.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 24 << 20
 #: Spill files a partition is split into, and the hash bits that choose one.
 FAN_OUT, FAN_BITS = 16, 4
 #: Beyond this depth all hash bits are used up, and the table takes what is left.
@@ -107,8 +107,8 @@ def loaded(spilled) -> Iterator[Entry]:
 
 def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Entry]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            yield from zip(*(c.to_pylist() for c in batch.slice(at, 512).columns), strict=True)
+        for at in range(0, batch.num_rows, 128):
+            yield from zip(*(c.to_pylist() for c in batch.slice(at, 128).columns), strict=True)
 
 
 def written(entries: Iterable[Entry], with_content: bool) -> Iterator[pa.RecordBatch]:
@@ -123,11 +123,12 @@ def written(entries: Iterable[Entry], with_content: bool) -> Iterator[pa.RecordB
     for entry in entries:
         rows_held.append(entry)
         size += len(entry[1])
-        if size > 8 << 20 or len(rows_held) >= 5000:
+        if size > 4 << 20 or len(rows_held) >= 5000:
             yield batch()
             rows_held, size = [], 0
     if rows_held:
         yield batch()
+    pa.default_memory_pool().release_unused()
 
 
 def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:

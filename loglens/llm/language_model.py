@@ -62,9 +62,10 @@ def count_runs(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                own = [runs(t or "") for t in batch.column(0).slice(at, 512).to_pylist()]
+            for at in range(0, batch.num_rows, 128):
+                own = [runs(t or "") for t in batch.column(0).slice(at, 128).to_pylist()]
                 total += np.bincount(np.concatenate(own), minlength=len(total))
+        pa.default_memory_pool().release_unused()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["run", "n"])
 

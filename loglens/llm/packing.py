@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from tokenizers import Tokenizer
 from loglens.llm.byte_pairs import byte_letters
 from loglens.llm.staging import staged
 
-#: Word forms remembered by a Python worker before it starts afresh (about 150 MB).
-REMEMBERED_WORDS = 400_000
+#: Word forms remembered by a Python worker before it starts afresh (about 30 MB).
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 64
 #: How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,13 +49,11 @@ class WordMemory:
     """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.json = tokenizer_json
+        spec = json.loads(tokenizer_json)
+        self.special = [t["content"] for t in spec["added_tokens"]]
         byte = {c: b for b, c in enumerate(byte_letters())}
-        vocab = json.loads(tokenizer_json)["model"]["vocab"]
-        ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items()}
+        ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
         self.part = tiktoken.Encoding("parts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
@@ -81,6 +80,13 @@ class WordMemory:
             out.append(ids)
         return b"".join(out)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        own = Tokenizer.from_str(self.json)
+        own.no_padding()
+        own.no_truncation()
+        return own
+
     def whole(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -115,8 +121,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = memory(spec.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
                 rows: list[int] = []
                 pieces: list[int] = []
                 starts: list[int] = []
@@ -135,6 +141,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
                     [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                      pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["id", "piece", "start", "length", "ids"])
+        own.known.clear()
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_column].dataType.simpleString()
     chosen = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))

@@ -21,7 +21,7 @@ from loglens.llm.staging import keyed, staged, texts_of
 from loglens.llm.words import mixed, run_hashes, word_hashes
 
 #: Shingles that one task compares at a time, in each of two blocks.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 #: Hash orders that filter besides the order by rarity.
 ORDERS = (1, 2)
 #: Share of each set that is counted for the order by rarity, beyond the prefix itself.
@@ -55,8 +55,8 @@ def near_duplicates(docs: DataFrame, words: int, percent: int, id_column: str =
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
                 sizes, nodes, tokens = [], [], []
                 for text in part.column(2).to_pylist():
                     own = shingles(text, words)
@@ -100,8 +100,8 @@ def similar_sets(docs: DataFrame, measured: DataFrame, words: int, percent: int,
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
                 found = [shingles(t, words).tobytes() for t in part.column(3).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(found, pa.binary())], ["node", "n", "component", "shingles"])
 
