@@ -126,9 +126,11 @@ def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_c
     """
     spark = docs.sparkSession
     ids = trusted.select(id_column).distinct()
-    learned = among(docs.select(id_column, F.col(text_column).alias("text"), F.col(language_column).alias("_language")), ids, id_column).join(ids, id_column, "left_semi")
-    model = surprises(count_runs(learned))
-    known = staged(with_surprise(learned, model, "text").where("_length > 0").select("_language", (F.col("_sum") / F.col("_length")).alias("each"), "_length"))
+    near = among(docs.select(id_column, F.col(text_column).alias("text"), F.col(language_column).alias("_language")), ids, id_column)
+    # The same join at every size: the ids of trusted texts grow with the corpus.
+    model = surprises(count_runs(near.join(ids.hint("merge"), id_column, "left_semi")))
+    scores = with_surprise(near, model, "text").where("_length > 0").select(id_column, "_language", (F.col("_sum") / F.col("_length")).alias("each"), "_length")
+    known = staged(scores.join(ids.hint("merge"), id_column, "left_semi"))
     long_enough = known.where(F.col("_length") >= STEADY)
     quantiles = [F.percentile_approx("each", q, 10_000).alias(n) for q, n in ((0.5, "_median"), (0.99, "_high"))]
     overall = long_enough.agg(*quantiles).first()
