@@ -11,9 +11,20 @@ from loglens.llm import language_model, url_lists
 
 def test_model_is_a_distribution_after_every_context(spark):
     texts = spark.createDataFrame([("the cat sat on the mat. " * 30,), ("thé Dog 123 @ night\n",), (None,), ("",)], "text string")
-    surprise = language_model.surprises(language_model.count_runs(texts))
-    assert np.allclose(np.exp(-surprise).reshape(-1, language_model.CLASSES).sum(axis=1), 1)
-    assert surprise[language_model.runs("the")[-1]] < math.log(4) < surprise[language_model.runs("thq")[-1]]
+    known = language_model.model(language_model.count_runs(texts.select(language_model.packed("text").alias("packed")))).toPandas().set_index("run")
+
+    def chances(context):
+        ends = [next(language_model.runs(context + chr(c)))[-1] for c in range(1 << language_model.BITS) if not 0xD800 <= c < 0xE000]
+        parts = [np.array(ends)]
+        for k in range(language_model.ORDER, 0, -1):
+            parts.append(np.unique(np.concatenate([language_model.shorter(parts[-1], k), parts[-1] >> language_model.BITS])))
+        every = known.reindex(np.concatenate(parts))
+        run, surprise = language_model.surprises(every.index.to_numpy(), every["chance"].to_numpy(), every["rest"].to_numpy())
+        return dict(zip(run & (1 << language_model.BITS) - 1, np.exp(-surprise)))
+
+    for context in ("", "the", " ca", "qqq", "q t"):
+        assert math.isclose(sum(chances(context).values()), 1, rel_tol=1e-4)
+    assert chances(" th")[ord("e")] > 0.5 > chances(" th")[ord("q")]
 
 
 def test_noise_is_rejected_and_held_out_text_kept(spark):
