@@ -229,26 +229,24 @@ def start_status_by_collector(
     """Running line count per collecting node and validation status.
 
     ``files`` is the static file table (``path`` relative to ``input_dir``,
-    ``collector``); each micro-batch joins its lines to it by path. Lines are
-    counted per (path, status) before the join, so the join sees a few rows
-    per file; files missing from the table count under a null collector.
+    ``collector``). Every file is read once, so each micro-batch counts its own
+    lines without any state, and reading sums the batches. Lines are counted per
+    (path, status) before the join to the file table; files missing from it count
+    under a null collector.
     """
-    statuses = records.classify_lines(stream_lines(spark, input_dir))
-    per_file = statuses.groupBy("path", "status").agg(F.count(F.lit(1)).alias("n"))
+    statuses = records.classify_lines(stream_lines(spark, input_dir)).select("path", "status")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        # The batch holds one row per (path, status) updated in it: join to the
-        # file table, then keep running totals per (collector, status) as an
-        # update log keyed by path as well, so replays overwrite their own rows.
-        joined = batch.join(files.select("path", "collector"), "path", "left")
-        results.write_batch(joined.select("path", "collector", "status", "n"), result_dir, batch_id)
+        per_file = batch.groupBy("path", "status").agg(F.count(F.lit(1)).alias("n"))
+        joined = per_file.join(files.select("path", "collector"), "path", "left")
+        results.write_batch(joined.groupBy("collector", "status").agg(F.sum("n").alias("n")), result_dir, batch_id)
 
-    return _start(per_file, emit, checkpoint_dir, available_now, interval, output_mode="update")
+    return _start(statuses, emit, checkpoint_dir, available_now, interval)
 
 
 def read_status_by_collector(spark: SparkSession, result_dir: str) -> DataFrame:
-    latest = results.read_latest(spark, result_dir, ["path", "status"])
-    return latest.groupBy("collector", "status").agg(F.sum("n").cast("bigint").alias("n"))
+    log = results.read_log(spark, result_dir, "collector string, status string, n bigint, batch_id bigint")
+    return log.groupBy("collector", "status").agg(F.sum("n").alias("n"))
 
 
 def start_unique_record_count(
@@ -280,25 +278,22 @@ def start_windowed_host_counts(
 ) -> StreamingQuery:
     """Valid records per host in 30-second event-time windows sliding every 2 seconds.
 
-    Without ``watermark`` no record is ever too late, so every window stays
-    open in the state; pass a delay such as ``"31 days"`` to let Spark drop
-    windows older than that behind the newest event time.
+    The state and the log hold one count per host and 2-second step; reading adds
+    them up to windows. Without ``watermark`` no record is ever too late, so every
+    step stays in the state; pass a delay such as ``"31 days"`` to let Spark drop
+    steps older than that behind the newest event time.
     """
     timed = records.with_event_time(stream_records(spark, input_dir))
     if watermark:
         timed = timed.withWatermark("event_time", watermark)
-    counts = timed.groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"), "dst_host").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    flat = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "dst_host", "n"
-    )
-    return _start_update_log(flat, result_dir, checkpoint_dir, available_now, interval)
+    counts = timed.groupBy(F.window("event_time", WINDOW_SLIDE).alias("w"), "dst_host").agg(F.count(F.lit(1)).alias("n"))
+    return _start_update_log(counts.select(F.col("w.start").alias("step"), "dst_host", "n"), result_dir, checkpoint_dir, available_now, interval)
 
 
 def read_windowed_host_counts(spark: SparkSession, result_dir: str) -> DataFrame:
-    latest = results.read_latest(spark, result_dir, ["window_start", "window_end", "dst_host"])
-    return latest.select("window_start", "window_end", "dst_host", "n")
+    steps = results.read_latest(spark, result_dir, ["step", "dst_host"])
+    windows = steps.select(F.window("step", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"), "dst_host", "n").groupBy("w", "dst_host").agg(F.sum("n").alias("n"))
+    return windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "dst_host", "n")
 
 
 def start_top_hosts(
@@ -338,61 +333,41 @@ def read_top_hosts(spark: SparkSession, result_dir: str) -> DataFrame:
 
 
 def start_late_records(
-    spark: SparkSession, input_dir: str, result_dir: str, checkpoint_dir: str,
+    spark: SparkSession, input_dir: str, files: DataFrame, result_dir: str, checkpoint_dir: str,
     available_now: bool = False, interval: str = MICRO_BATCH_INTERVAL,
     delay_seconds: int = LATE_DELAY_SECONDS,
-    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Valid records dated before the watermark at their file's arrival.
 
-    Files are taken in arrival order: batch by batch, and inside a batch by
-    modification time, then path. A file's watermark is the latest event
-    time of all files before it minus ``delay_seconds``. After each batch
-    the running latest event time is stored beside the checkpoint
-    (``<checkpoint_dir>/event_time_max``, one row per batch id), so a batch
-    reads one row of state and a replayed batch sees the same watermarks.
-    The per-file watermark table of a batch has one row per file, at most
-    ``max_files_per_trigger`` rows, and is broadcast.
+    ``files`` is the file table (``path`` relative to ``input_dir``, ``arrived_at``). A
+    file's watermark is the latest event time of all files before it minus
+    ``delay_seconds``. Files count batch by batch, and inside a batch by arrival, then
+    path, so any number may be found together; those missing from the table come last.
+
+    Each batch stores the latest event time of every file, and of all so far, beside the
+    checkpoint. The next batch reads one row of that, and a replayed batch sees the same
+    watermarks.
     """
-    state_dir = checkpoint_dir.rstrip("/") + "/event_time_max"
-    timed = records.with_event_time(stream_records(spark, input_dir, max_files_per_trigger))
-    timed = timed.withColumn("event_us", F.unix_micros("event_time"))
-    state_schema = "max_us bigint"
-    # Running maxima this process has written, by batch id; after a restart the
-    # previous batch's value is read back from the state folder instead.
-    known: dict[int, int | None] = {}
+    state_dir = checkpoint_dir.rstrip("/") + "/event_times"
+    newest_dir = checkpoint_dir.rstrip("/") + "/event_time_max"
+    timed = records.with_event_time(stream_records(spark, input_dir)).select("path", "date", F.unix_micros("event_time").alias("event_us"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         previous = None
-        if batch_id - 1 in known:
-            previous = known[batch_id - 1]
-        elif batch_id > 0:
-            prior = session.read.schema(state_schema).parquet(results.batch_folder(state_dir, batch_id - 1))
-            previous = prior.select(F.max("max_us")).scalar()
-        batch.persist()
-        try:
-            per_file = batch.groupBy("path", "file_modified_at").agg(F.max("event_us").alias("file_max"))
-            earlier = Window.orderBy("file_modified_at", "path").rowsBetween(Window.unboundedPreceding, -1)
-            marks = per_file.select(
-                "path",
-                (F.greatest(F.max("file_max").over(earlier), F.lit(previous).cast("bigint"))
-                 - F.lit(delay_seconds * 1_000_000)).alias("mark_us"),
-            ).persist()
-            late = batch.join(F.broadcast(marks), "path").where(F.col("event_us") < F.col("mark_us"))
-            results.write_batch(
-                late.select("path", "date", F.timestamp_micros("mark_us").alias("watermark")), result_dir, batch_id
-            )
-            newest = batch.agg(F.max("event_us").alias("m")).select(
-                F.greatest(F.col("m"), F.lit(previous).cast("bigint")).alias("max_us")
-            ).persist()
-            results.write_batch(newest, state_dir, batch_id)
-            known.clear()
-            known[batch_id] = newest.first()["max_us"]
-            newest.unpersist()
-            marks.unpersist()
-        finally:
-            batch.unpersist()
+        if batch_id > 0:
+            previous = session.read.schema("max_us bigint").parquet(results.batch_folder(newest_dir, batch_id - 1)).select(F.max("max_us")).scalar()
+        per_file = batch.groupBy("path").agg(F.max("event_us").alias("file_max"))
+        results.write_batch(per_file.join(files.select("path", "arrived_at"), "path", "left"), state_dir, batch_id)
+        seen = session.read.schema("path string, file_max bigint, arrived_at timestamp").parquet(results.batch_folder(state_dir, batch_id))
+        # One small row per file of the batch.
+        earlier = Window.orderBy(F.col("arrived_at").asc_nulls_last(), "path").rowsBetween(Window.unboundedPreceding, -1)
+        latest = F.greatest(F.max("file_max").over(earlier), F.lit(previous).cast("bigint"))
+        marks = seen.select("path", (latest - F.lit(delay_seconds * 1_000_000)).alias("mark_us"))
+        late = batch.join(marks, "path").where(F.col("event_us") < F.col("mark_us"))
+        results.write_batch(late.select("path", "date", F.timestamp_micros("mark_us").alias("watermark")), result_dir, batch_id)
+        newest = seen.agg(F.greatest(F.max("file_max"), F.lit(previous).cast("bigint")).alias("max_us"))
+        results.write_batch(newest, newest_dir, batch_id)
 
     return _start(timed, emit, checkpoint_dir, available_now, interval)
 

@@ -1,5 +1,6 @@
 """Streaming jobs on small landing trees: restarts, late files, appends and batching."""
 
+import datetime as dt
 import os
 import time
 
@@ -17,6 +18,11 @@ def _put(root, rel, lines, mtime):
     os.utime(path, (mtime, mtime))
 
 
+def _arrivals(spark, *paths):
+    """A file table in which the paths arrive in the given order."""
+    return spark.createDataFrame([(p, dt.datetime(2024, 1, 2, 0, k)) for k, p in enumerate(paths)], "path string, arrived_at timestamp")
+
+
 def _records(spark, out):
     return sorted(r["record"] for r in jobs.read_ingested(spark, out).collect())
 
@@ -88,7 +94,7 @@ def test_ingest_by_time_passes_one_file_per_time(spark, scratch_dir):
 def test_late_records_use_the_previous_files_watermark(spark, scratch_dir):
     root, res, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "res", "ckpt"))
     os.makedirs(root)
-    query = jobs.start_late_records(spark, root, res, ckpt, interval="0 seconds")
+    query = jobs.start_late_records(spark, root, _arrivals(spark, "1.log", "2.log"), res, ckpt, interval="0 seconds")
     try:
         t = time.time() - 1000
         _put(root, "1.log", ["2024-01-01 12:00:00,x,x,u,x,x,x,x,s,x,h,/p,ip"], t)
@@ -181,7 +187,7 @@ def test_late_records_in_one_batch_follow_file_order(spark, scratch_dir):
     _put(root, "1.log", ["2024-01-01 12:00:00,x,x,u,x,x,x,x,s,x,h,/p,ip"], t)
     _put(root, "2.log", ["2024-01-01 11:49:59,x,x,u,x,x,x,x,s,x,h,/p,ip", "2024-01-01 13:00:00,x,x,u,x,x,x,x,s,x,h,/p,ip"], t + 1)
     _put(root, "3.log", ["2024-01-01 12:49:59,x,x,u,x,x,x,x,s,x,h,/p,ip", "2024-01-01 12:55:00,x,x,u,x,x,x,x,s,x,h,/p,ip"], t + 2)
-    jobs.start_late_records(spark, root, res, ckpt, available_now=True).awaitTermination()
+    jobs.start_late_records(spark, root, _arrivals(spark, "1.log", "2.log", "3.log"), res, ckpt, available_now=True).awaitTermination()
     rows = sorted((r["path"], r["date"], str(r["watermark"])) for r in jobs.read_late_records(spark, res).collect())
     assert rows == [
         ("2.log", "2024-01-01 11:49:59", "2024-01-01 11:50:00"),
@@ -200,3 +206,65 @@ def test_status_by_collector_joins_lines_to_the_file_table(spark, scratch_dir):
     jobs.start_status_by_collector(spark, root, files, res, ckpt, available_now=True).awaitTermination()
     got = sorted((tuple(r) for r in jobs.read_status_by_collector(spark, res).collect()), key=repr)
     assert got == sorted([("c1", "ok", 1), ("c1", "header", 1), ("c2", "ok", 1), ("c2", "too_short", 1), (None, "too_short", 1)], key=repr)
+
+
+def test_a_backfill_found_with_newer_files_is_late(spark, scratch_dir):
+    root, res, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "res", "ckpt"))
+    t = time.time() - 1000
+    _put(root, "new.log", [LINE.format(s=1, u=1, host="h")], t)
+    _put(root, "backfill.log", [LINE.format(s=1, u=1, host="h").replace("2024-01-01", "2023-12-01")], t - 86400)
+    files = _arrivals(spark, "new.log", "backfill.log", "next.log")
+    jobs.start_late_records(spark, root, files, res, ckpt, available_now=True).awaitTermination()
+    _put(root, "next.log", [LINE.format(s=2, u=1, host="h").replace("2024-01-01", "2023-12-31")], t + 1)
+    jobs.start_late_records(spark, root, files, res, ckpt, available_now=True).awaitTermination()
+    rows = sorted((r["path"], str(r["watermark"])) for r in jobs.read_late_records(spark, res).collect())
+    assert rows == [("backfill.log", "2023-12-31 23:50:01"), ("next.log", "2023-12-31 23:50:01")]
+
+
+def test_running_results_add_up_across_a_restart(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    now = time.time()
+
+    def folders(name):
+        return os.path.join(scratch_dir, name), os.path.join(scratch_dir, name + "-ckpt")
+
+    def run():
+        for name, start in (
+            ("windows", jobs.start_windowed_host_counts), ("statuses", jobs.start_status_counts),
+            ("unique", jobs.start_unique_record_count), ("sessions", jobs.start_user_sessions),
+        ):
+            start(spark, root, *folders(name), available_now=True).awaitTermination()
+
+    _put(root, "1.log", [LINE.format(s=1, u=1, host="a"), "short", LINE.format(s=31, u=1, host="a")], now - 50)
+    run()
+    _put(root, "2.log", [LINE.format(s=1, u=1, host="a"), LINE.format(s=3, u=2, host="a")], now - 40)
+    run()
+
+    start = dt.datetime(2024, 1, 1)
+    windows = {(r["window_start"] - start).total_seconds(): r["n"] for r in jobs.read_windowed_host_counts(spark, folders("windows")[0]).collect()}
+    seconds = [1, 31, 1, 3]
+    expected = {w: sum(w <= s < w + 30 for s in seconds) for w in range(-28, 32, 2)}
+    assert windows == {w: n for w, n in expected.items() if n}
+    assert {tuple(r) for r in jobs.read_status_counts(spark, folders("statuses")[0]).collect()} == {("ok", 4), ("too_short", 1)}
+    assert [tuple(r) for r in jobs.read_unique_record_count(spark, folders("unique")[0]).collect()] == [(4, 3)]
+    found = jobs.read_user_sessions(spark, folders("sessions")[0]).collect()
+    assert sorted(r["user_id"] for r in found) == ["u1", "u2"]
+
+
+def test_redelivered_positions_and_shared_times_pass_once(spark, scratch_dir):
+    lines, files = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "files")
+    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
+    first, fckpt = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "fckpt")
+    schema, about = "file_id bigint, line_no int, line string", "path string, modified_at timestamp, arrived_at timestamp"
+    hour = [dt.datetime(2024, 1, 1, h) for h in range(4)]
+    parts = [
+        ([(1, 1, "x"), (1, 2, "x")], [("b", hour[0], hour[2]), ("c", hour[1], hour[2])]),
+        ([(1, 1, "x"), (2, 1, "y")], [("a", hour[0], hour[1]), ("d", hour[1], hour[3])]),
+    ]
+    for rows, described in parts:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(lines)
+        spark.createDataFrame(described, about).write.mode("append").parquet(files)
+        jobs.start_dedup_positions(spark, lines, schema, table, ckpt, available_now=True).awaitTermination()
+        jobs.start_first_file_per_mtime(spark, files, about, first, fckpt, available_now=True).awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == [(1, 1, "x"), (1, 2, "x"), (2, 1, "y")]
+    assert sorted(tuple(r) for r in jobs.read_first_file_per_mtime(spark, first).collect()) == [(hour[0], 2, "a"), (hour[1], 2, "c")]
