@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.paths import relative_to
 from loglens.functions.records import RECORD_FIELDS, record_text
 from loglens.operators import hosts, records, sessions
 from loglens.operators.approx import DISTINCT_RSD
@@ -31,8 +30,6 @@ WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "2 seconds"
 # How far event time may trail the latest seen before a record is late.
 LATE_DELAY_SECONDS = 600
-# Files handed to one micro-batch by jobs that list passing files on the driver.
-MAX_FILES_PER_BATCH = 1000
 
 
 def _start(
@@ -118,12 +115,6 @@ def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def _escape_glob(path: str) -> str:
-    for ch in "\\{}[]*?":
-        path = path.replace(ch, "\\" + ch)
-    return path
-
-
 def start_ingest_by_mtime(
     spark: SparkSession,
     input_dir: str,
@@ -131,30 +122,28 @@ def start_ingest_by_mtime(
     checkpoint_dir: str,
     available_now: bool = False,
     interval: str = MICRO_BATCH_INTERVAL,
-    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Ingest variant that passes a file only if no earlier file had its modification time.
 
-    The file stream is deduplicated on modification time in the query's
-    state, so seen times survive restarts. Each micro-batch then reads the
-    passing files (at most ``max_files_per_trigger`` paths go through the
-    driver) and writes their records as text, one folder per source file.
+    Of files found together the first by path passes. Each batch stores the times it
+    passed beside the checkpoint, so they survive restarts and a replayed batch passes
+    the same files. Records are written as text, one folder per source file.
     """
-    passing = stream_files(spark, input_dir, max_files_per_trigger).dropDuplicates(["modified_at"])
+    seen_dir = checkpoint_dir.rstrip("/") + "/modification_times"
+    schema = "file_modified_at timestamp, path string, batch_id bigint"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        uris = [r["uri"] for r in batch.select("uri").collect()]
-        if not uris:
-            return
-        lines = batch.sparkSession.read.text([_escape_glob(u) for u in uris])
-        lines = lines.select(
-            relative_to(F.col("_metadata.file_path"), input_dir, encoded=True).alias("path"),
-            F.col("value").alias("line"),
-        )
-        out = records.record_lines(records.parse_records(lines))
+        passing = batch.groupBy("file_modified_at").agg(F.min("path").alias("path"))
+        if batch_id > 0:
+            earlier = results.read_log(batch.sparkSession, seen_dir, schema).where(F.col("batch_id") < batch_id)
+            passing = passing.join(earlier, "file_modified_at", "left_anti")
+        results.write_batch(passing, seen_dir, batch_id)
+        passed = results.read_log(batch.sparkSession, results.batch_folder(seen_dir, batch_id), "path string")
+        out = records.record_lines(records.parse_records(batch.join(passed, "path", "left_semi")))
         results.write_batch(out.select("path", "record"), output_dir, batch_id, fmt="text", partition_by=["path"])
 
-    return _start(passing, emit, checkpoint_dir, available_now, interval)
+    return _start(stream_lines(spark, input_dir, max_files_per_trigger), emit, checkpoint_dir, available_now, interval)
 
 
 def read_ingested_by_mtime(spark: SparkSession, output_dir: str) -> DataFrame:
