@@ -27,8 +27,9 @@ from loglens.llm.words import run_hashes, span_hashes, word_bounds, word_hashes
 PHRASE = 8
 #: Windows of one stretch at most; their marks fit a long integer.
 STRETCH = 32
-#: Stretches that one automaton serves, in each of two blocks.
-BLOCK_STRETCHES = 10_000
+#: Words that one automaton serves: each different one takes a character of its own, and
+#: there are about 1,050,000.
+AUTOMATON_WORDS = 900_000
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -54,6 +55,20 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, n
     return least[first], span_hashes(words, first, first + count + window - 1), first, count
 
 
+def automata(phrases: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of sorted phrases, ``most`` rows long or less unless a phrase alone has more.
+
+    Equal phrases stay together, since only their stretches can hold the same passage.
+    """
+    edges = np.flatnonzero(np.concatenate([[True], phrases[1:] != phrases[:-1], [True]])).tolist()
+    first = 0
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        if end - first > most and start > first:
+            yield first, start
+            first = start
+    yield first, len(phrases)
+
+
 def removed_words(n: int, firsts: list[int], marks: list[int], window: int) -> np.ndarray:
     """Which of n words the marked windows cover."""
     starts = np.concatenate([f + np.flatnonzero((m >> np.arange(STRETCH)) & 1) for f, m in zip(firsts, marks, strict=True)])
@@ -71,6 +86,7 @@ def without_repeats(docs: DataFrame, window: int, id_column: str = "doc_id", tex
     and empty ones among them, are not returned.
     """
     texts = keyed(docs, id_column, text_column)
+    served = max(AUTOMATON_WORDS // (STRETCH + window - 1), 2)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +123,14 @@ def without_repeats(docs: DataFrame, window: int, id_column: str = "doc_id", tex
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["phrase", "stretch", "times", "words"])
 
     held = staged(one_each.select("own", "text").mapInArrow(cut, "phrase bigint, stretch bigint, times bigint, words binary"))
-    dealt = tasks_for_groups(held.withColumn("one", F.lit(1)), "phrase", "stretch", "one", BLOCK_STRETCHES).drop("one", "own", "home")
+    dealt = tasks_for_groups(held.withColumn("one", F.lit(1)), "phrase", "stretch", "one", served // 2).drop("one", "own", "home")
 
     def locate(task: pa.Table) -> pa.Table:
-        marks = located([w.split() for w in task["words"].to_pylist()], task["times"].to_pylist(), window)
+        task = task.sort_by("phrase")
+        marks = []
+        for first, end in automata(task["phrase"].to_numpy(), served):
+            part = task.slice(first, end - first)
+            marks += located([w.split() for w in part["words"].to_pylist()], part["times"].to_pylist(), window)
         return pa.table({"phrase": task["phrase"], "stretch": task["stretch"], "marks": pa.array(marks, pa.int64())})
 
     marked = dealt.groupBy("task").applyInArrow(locate, "phrase bigint, stretch bigint, marks bigint").where("marks != 0")

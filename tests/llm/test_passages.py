@@ -20,9 +20,9 @@ def expected(texts, window):
         yield len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
 
 
-@pytest.mark.parametrize("block", [10_000, 5])
-def test_repeats_equal_a_plain_count_of_windows(spark, block, monkeypatch):
-    monkeypatch.setattr(passages, "BLOCK_STRETCHES", block)
+@pytest.mark.parametrize("words", [900_000, 400])
+def test_repeats_equal_a_plain_count_of_windows(spark, words, monkeypatch):
+    monkeypatch.setattr(passages, "AUTOMATON_WORDS", words)
     random = np.random.default_rng(4)
     vocabulary = [f"w{i}é" for i in range(400)]
     shared = [list(random.choice(vocabulary, n)) for n in (11, 12, 13, 40, 90)]
@@ -50,3 +50,9 @@ def test_repeats_of_odd_rows(spark):
     text = " ".join(map(str, range(20)))
     rows = spark.createDataFrame([(None, text), (3, text), (3, text), (3, "other")], schema)
     assert sorted((str(r.id), r.n_removed, r.kept) for r in passages.without_repeats(rows, 12).collect()) == [("3", 20, ""), ("None", 20, "")]
+
+
+def test_automata_keep_equal_phrases_together():
+    phrases = np.array([1, 1, 2, 3, 3, 3, 3, 3, 4, 5])
+    assert list(passages.automata(phrases, 4)) == [(0, 3), (3, 8), (8, 10)]
+    assert list(passages.automata(phrases[:2], 1)) == [(0, 2)]
