@@ -50,10 +50,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int, size: Column, b
 
     written = staged(scattered.groupBy("_bucket").applyInArrow(shuffled, scattered.schema))
     counts = written.groupBy("_bucket").count()
-    # One row for each bucket; a bucket holds many thousand rows of any size.
-    before = counts.select("_bucket", (F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).alias("_before"))
+    # One row for each bucket. As a written table its size is known, so Spark broadcasts it only while it is small.
+    before = staged(counts.select("_bucket", (F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).alias("_before")))
     place = F.col("_row") + F.col("_before")
-    return written.join(F.broadcast(before), "_bucket").select(
+    return written.join(before, "_bucket").select(
         *docs.columns, F.pmod(place, F.lit(shards)).cast("int").alias("shard"), F.floor(place / shards).cast("bigint").alias("slot"))
 
 
