@@ -62,9 +62,9 @@ def near_duplicates(docs: DataFrame, words: int, percent: int, id_column: str =
                     own = shingles(text, words)
                     sizes.append(len(own))
                     nodes.append(signature(own))
-                    least = prefix(len(own), percent)
-                    # With a prefix of one token, similar sets are equal sets.
-                    few = max(least, int(np.searchsorted(own, np.uint64(int(share * 2**64))))) if least > 1 else 0
+                    few = max(prefix(len(own), percent), int(np.searchsorted(own, np.uint64(int(share * 2**64)))))
+                    # Where one more token is too much of a difference, similar sets are equal sets.
+                    few = few if 100 * len(own) >= percent * (len(own) + 1) else 0
                     tokens.append(own[:few].view(np.int64))
                 offsets = np.cumsum([0, *map(len, tokens)])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(tokens)))

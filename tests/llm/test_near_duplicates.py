@@ -63,6 +63,16 @@ def test_groups_equal_those_of_all_pairs(spark, texts, words, percent, block, mo
         assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected))
 
 
+@pytest.mark.parametrize(("words", "percent", "length"), [(3, 90, 11), (5, 80, 8)])
+def test_the_shortest_texts_that_allow_one_more_word_link(spark, words, percent, length):
+    def text(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    rows = [(1, text("a", length)), (2, text("a", length + 1)), (3, text("b", length - 1)), (4, text("b", length))]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words, percent)
+    assert {r.id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     schema = "doc_id long, text string"
     assert shingle_join.near_duplicates(spark.createDataFrame([], schema), 3, 90).count() == 0
