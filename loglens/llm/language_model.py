@@ -5,7 +5,8 @@ run that was seen, its chance and the share its context leaves to unseen ones, s
 with the text and is never held in one place. Texts are dealt into blocks; each block asks
 for the runs that it holds, a join on the sharded runs answers, and the answers meet the
 texts of the block. A text is rejected if its mean surprise lies far above what trusted
-texts of its language show.
+texts of its language show to a model that has not seen them. The fewer of these there
+are, the more a text may differ from them.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ BLOCK_BYTES = 16 << 20
 STEADY = 50
 #: A text may lie so many times as far above the median as the 99th percentile of trusted texts does.
 MARGIN = 3.0
-#: Languages with quantiles of their own; rarer ones share those of all trusted texts.
-LANGUAGES = 1000
 
 
 def runs(text: str) -> Iterator[np.ndarray]:
@@ -181,30 +180,32 @@ def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_c
 
     ``trusted`` holds, under the same name, the ids of texts to learn from. Texts of a few
     characters lean towards the median of their language, so empty and null ones are kept,
-    as is everything if no text is trusted. A null language is one of its own. All columns
-    of ``docs`` stay; names that start with ``_`` are taken.
+    as is everything in a language without trusted texts to measure. A null language is one
+    of its own. All columns of ``docs`` stay; names that start with ``_`` are taken.
     """
-    spark = docs.sparkSession
     ids = trusted.select(F.col(id_column).cast("bigint").alias("id")).distinct()
     named = docs.withColumn("_id", F.col(id_column).cast("bigint")).withColumn("_key", F.xxhash64(text_column))
     filled = named.where(F.length(text_column) > 0)
     texts = filled.select(F.col("_id").alias("id"), F.col("_key").alias("key"), F.length(text_column).alias("length"), packed(text_column).alias("packed"))
-    learned = among(filled.select(F.col("_id").alias("id"), F.col(text_column).alias("text")), ids, "id").select("id", packed("text").alias("packed"))
-    known = model(count_runs(learned.join(ids.hint("merge"), "id", "left_semi")))
+    candidates = filled.select(F.col("_id").alias("id"), F.col("_key").alias("key"), F.col(language_column).alias("_language"), F.col(text_column).alias("text"))
+    learned = among(candidates, ids, "id").select("id", "key", "_language", F.length("text").alias("length"), packed("text").alias("packed"))
+    learned = staged(learned.join(ids.hint("merge"), "id", "left_semi"))
+    known = model(count_runs(learned))
     size = filled.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     scores = staged(with_surprise(texts, known, size // BLOCK_BYTES + 1)).dropDuplicates(["id", "key"])
     scores = scores.select(F.col("id").alias("_id"), F.col("key").alias("_key"), F.col("total").alias("_sum"), F.col("length").alias("_length"))
     scored = named.join(scores, named["_id"].eqNullSafe(scores["_id"]) & (named["_key"] == scores["_key"]), "left").drop(scores["_id"], scores["_key"])
 
-    samples = scored.select(F.col("_id").alias("id"), F.col(language_column).alias("_language"), (F.col("_sum") / F.col("_length")).alias("each"), "_length")
-    long_enough = staged(samples.where(F.col("_length") >= STEADY).join(ids, "id", "left_semi"))
+    # Texts surprise a model less that has learned from them, above all in rare languages.
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+    unseen = learned.where((half == 1) & (F.col("length") >= STEADY))
+    measured = with_surprise(unseen.select("id", "key", "length", "packed"), model(count_runs(learned.where(half == 0))), size // BLOCK_BYTES + 1)
+    samples = staged(measured.dropDuplicates(["id", "key"]).join(unseen.select("id", "key", "_language"), ["id", "key"]).select("_language", (F.col("total") / F.col("length")).alias("each")))
     quantiles = [F.percentile_approx("each", q, 10_000).alias(n) for q, n in ((0.5, "_median"), (0.99, "_high"))]
-    overall = long_enough.agg(*quantiles).first()
-    median, high = (overall["_median"] or 0.0, overall["_high"] if overall["_high"] is not None else float("inf"))
-    own = long_enough.groupBy("_language").agg(F.count("*").alias("_texts"), *quantiles).orderBy(F.desc("_texts"), "_language").limit(LANGUAGES)
-    own = spark.createDataFrame(own.where("_texts >= 30").drop("_texts").toArrow())
-    rows = scored.join(F.broadcast(own), F.col(language_column).eqNullSafe(F.col("_language")), "left")
-    middle, top = F.coalesce("_median", F.lit(median)), F.coalesce("_high", F.lit(high))
+    median = samples.agg(quantiles[0]).first()[0] or 0.0
+    own = staged(samples.groupBy("_language").agg(F.count("*").alias("_texts"), *quantiles))
+    rows = scored.join(own, F.col(language_column).eqNullSafe(F.col("_language")), "left")
+    middle = F.coalesce("_median", F.lit(median))
     surprise = (F.coalesce("_sum", F.lit(0.0)) + STEADY * middle) / (F.coalesce("_length", F.lit(0)) + STEADY)
-    threshold = middle + MARGIN * (top - middle)
+    threshold = F.coalesce(middle + MARGIN * (F.col("_high") - middle) + middle / F.col("_texts"), F.lit(float("inf")))
     return rows.select(*docs.columns, F.exp(surprise).alias("perplexity"), F.exp(threshold).alias("threshold"), (surprise <= threshold).alias("kept"))

@@ -46,6 +46,21 @@ def test_noise_is_rejected_and_held_out_text_kept(spark):
     assert language_model.judge(docs.limit(0), trusted).count() == 0
 
 
+def test_clean_text_of_rare_languages_is_kept(spark):
+    random = np.random.default_rng(4)
+
+    def prose(first, letters, n=80):
+        return " ".join("".join(chr(first + int(c)) for c in random.integers(0, letters, 4)) for _ in range(n))
+
+    # Invented languages: one common, one with four trusted texts in a script of its own, one with none.
+    rows = [(i, prose(97, 12), "common") for i in range(200)]
+    rows += [(i, prose(0x4E00, 600), "rare") for i in range(200, 220)] + [(i, prose(0x0E01, 40), "new") for i in range(220, 230)]
+    rows += [(i, prose(0x2500, 100), "common") for i in range(230, 240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in [*range(150), *range(200, 204)]], "doc_id long")
+    assert {r.doc_id for r in language_model.judge(docs, trusted).collect() if not r.kept} == set(range(230, 240))
+
+
 @pytest.mark.parametrize("spread", [1, 3])
 def test_captures_meet_the_entries_of_their_day(spark, spread):
     random = np.random.default_rng(spread)
