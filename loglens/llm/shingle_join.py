@@ -44,11 +44,12 @@ def signature(own: np.ndarray) -> int:
 
 
 def near_duplicates(docs: DataFrame, words: int, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For every row: ``id``, ``key`` (hash of the text), ``n_shingles`` and ``component_id``.
+    """For every row: ``id``, ``key`` (hash of the text), ``n_shingles``, ``component_id`` and ``component``.
 
     Texts are compared in lower case (A to Z only) as sets of shingles of ``words`` words,
     and link when 100 x intersection >= ``percent`` x union. ``component_id`` is the
-    smallest id that links lead to. Texts without words, null or not, link with nothing.
+    smallest id that links lead to; ``component`` names the group whatever ids its rows have.
+    Texts without words, null or not, link with nothing and have no ``component``.
     Repeated rows and ids stay as they are; null ids count as larger than any other.
     """
     share = 1 - percent / 100 + SPARE
@@ -75,8 +76,8 @@ def near_duplicates(docs: DataFrame, words: int, percent: int, id_column: str =
     links = components(similar_sets(docs, measured, words, percent, id_column, text_column))
     classes = known.where("n > 0").groupBy("node").agg(F.min("id").alias("least")).join(links, "node", "left")
     least = classes.groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("least").alias("component_id"))
-    by_node = classes.select("node", F.coalesce("component", "node").alias("component")).join(least, "component").select("node", "component_id")
-    return known.join(by_node, "node", "left").select("id", "key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    by_node = classes.select("node", F.coalesce("component", "node").alias("component")).join(least, "component").select("node", "component", "component_id")
+    return known.join(by_node, "node", "left").select("id", "key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "component")
 
 
 def similar_sets(docs: DataFrame, measured: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
@@ -180,7 +181,7 @@ def one_of_each_group(docs: DataFrame, words: int, percent: int, id_column: str
     Of rows that share both id and text one stays; all columns are kept.
     """
     found = near_duplicates(docs, words, percent, id_column, text_column)
-    least = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("one")).select("one.*")
+    least = found.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("one")).select("one.*")
     alone = found.where("n_shingles = 0").select("id", "key")
     chosen = least.select("id", "key").unionByName(alone).distinct().select(F.col("id").alias("_id"), F.col("key").alias("_key"))
     rows = docs.withColumn("_key", F.xxhash64(text_column))

@@ -81,6 +81,12 @@ def test_near_duplicates_of_odd_rows(spark):
     assert found == [("4", 1, "4"), ("4", 1, "4"), ("4", 1, "4"), ("None", 0, "None"), ("None", 1, "4")]
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "a b c"), (None, "d e f"), (4, "g h i"), (4, "j k l"), (5, "J K L")]
+    kept = shingle_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert sorted(r.text for r in kept.collect()) == ["a b c", "d e f", "g h i", "j k l"]
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (102, 102)], "a long, b long")
     found = {r.node: r.component for r in components(path).collect()}
