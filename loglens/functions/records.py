@@ -114,6 +114,12 @@ def event_time(date: Column | str) -> Column:
     )
 
 
+def event_day(date: Column | str) -> Column:
+    """UTC day of a date that ``event_time`` can read; null for any other text."""
+    date = _col(date)
+    return F.when(event_time(date).isNotNull(), F.substring(date, 1, 10).try_cast("date"))
+
+
 def truncate_to_hour(ts: Column | str) -> Column:
     """Truncate a timestamp to the hour independently of the session time zone."""
     seconds = F.unix_seconds(_col(ts))

@@ -2,7 +2,8 @@
 
 Counts valid log records per destination host over all text files of an
 input path, keeps hosts with strictly more than ``threshold`` records, and
-writes two outputs, both replaced on every run:
+writes two outputs, both replaced on every run. Outputs that overlap the input are
+refused before anything is counted.
 
 * ``<output>``: one file with the first ten places as ``<host> found [<n>]``;
 * ``<output>_all``: the full ranking as ``(<n>,<host>)``, in place order across
@@ -16,6 +17,7 @@ Usage: ``spark-submit loglens/plans/host_report.py INPUT THRESHOLD OUTPUT``
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from loglens.functions import formats
 from loglens.operators import hosts, records
 from loglens.session import build_session
+from loglens.sinks.targets import check_apart
 from loglens.sinks.text import write_single_file, write_sorted_lines
 from loglens.sources.files import scan_text
 
@@ -53,18 +56,22 @@ def rank_hosts(lines: DataFrame, threshold: int) -> DataFrame:
     return hosts.ranked_hosts(counts, threshold)
 
 
-def write_outputs(ranked: DataFrame, output: str, report_length: int = REPORT_LENGTH) -> None:
+def write_outputs(ranked: DataFrame, report: str, ranking: str, inputs: Sequence[str] = (), report_length: int = REPORT_LENGTH) -> None:
+    """Write the first places to the folder ``report`` and all places to ``ranking``."""
     top = ranked.where(F.col("place") <= report_length).orderBy("place")
-    write_single_file(top.select(formats.report_line("dst_host", "n").alias("text")), "text", output)
+    write_single_file(top.select(formats.report_line("dst_host", "n").alias("text")), "text", report, inputs)
     full = ranked.select("place", formats.ranking_line("dst_host", "n").alias("text"))
-    write_sorted_lines(full, "text", [F.col("place")], output + "_all")
+    write_sorted_lines(full, "text", [F.col("place")], ranking, inputs)
 
 
 def run(spark: SparkSession, input_path: str, threshold: int, output: str) -> DataFrame:
     """Run the job and return the ranking (``dst_host``, ``n``, ``place``)."""
+    ranking = output.rstrip("/") + "_all"
+    for target in (output, ranking):
+        check_apart(spark, target, [input_path])
     lines = scan_text(spark, input_path, recursive=True)
     ranked = rank_hosts(lines, threshold)
-    write_outputs(ranked, output)
+    write_outputs(ranked, output, ranking, [input_path])
     return ranked
 
 

@@ -1,9 +1,9 @@
 """Text outputs.
 
-All writers replace their target, provided it holds only earlier Spark
-output (see ``targets.check_replaceable``). A directory written here holds part files
-whose name order is the line order, because every writer either has a single
-partition or writes a range-partitioned, sorted DataFrame.
+All writers go through ``targets.replace_folder``: the target changes only once its
+successor is complete, and one that overlaps an input is refused. A directory written
+here holds part files whose name order is the line order, because every writer either
+has a single partition or writes a range-partitioned, sorted DataFrame.
 """
 
 from __future__ import annotations
@@ -12,27 +12,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from loglens.sinks.targets import check_replaceable
+from loglens.sinks.targets import replace_folder
 
 
-def write_lines(df: DataFrame, column: str, path: str) -> None:
+def write_lines(df: DataFrame, column: str, path: str, inputs: Sequence[str] = ()) -> None:
     """Write one string column as text lines, one part file per partition."""
-    check_replaceable(df.sparkSession, path)
-    df.select(column).write.mode("overwrite").text(path)
+    replace_folder(df.select(column), path, "text", inputs)
 
 
-def write_single_file(df: DataFrame, column: str, path: str) -> None:
+def write_single_file(df: DataFrame, column: str, path: str, inputs: Sequence[str] = ()) -> None:
     """Write a small DataFrame as one part file, keeping its order.
 
     ``coalesce(1)`` after a sort or limit merges partitions in order, so the
     file holds the lines in the DataFrame's order.
     """
-    check_replaceable(df.sparkSession, path)
-    df.select(column).coalesce(1).write.mode("overwrite").text(path)
+    replace_folder(df.select(column).coalesce(1), path, "text", inputs)
 
 
-def write_sorted_lines(df: DataFrame, column: str, order: Sequence[Column], path: str) -> None:
+def write_sorted_lines(df: DataFrame, column: str, order: Sequence[Column], path: str, inputs: Sequence[str] = ()) -> None:
     """Write lines in global ``order``: part files in name order hold consecutive ranges."""
-    check_replaceable(df.sparkSession, path)
-    df.orderBy(*order).select(column).write.mode("overwrite").text(path)
-
+    replace_folder(df.orderBy(*order).select(column), path, "text", inputs)

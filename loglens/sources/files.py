@@ -53,23 +53,27 @@ def positioned_lines(spark: SparkSession, path: str, recursive: bool = False) ->
     inside its split) and ``line``. Sorting by (file, block, row) gives every
     file's lines in file order.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    df = reader.text(path)
-    return df.select(
-        percent_decode(F.col("_metadata.file_path")).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-    )
+    return _positioned(spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path))
 
 
 def top_level_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``positioned_lines`` of the files directly in a folder, whatever subfolders it has.
 
-    Files below are listed but not read: Spark drops them by the filter on their path.
+    Files below are listed but not read: the filter on their path comes before lines are
+    numbered, so Spark drops them from the scan.
     """
-    lines = positioned_lines(spark, folder, recursive=True)
-    return lines.where(~F.contains(relative_to("file", folder), F.lit("/")))
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    below = F.contains(relative_to(F.col("_metadata.file_path"), folder, encoded=True), F.lit("/"))
+    return _positioned(lines.where(~below))
+
+
+def _positioned(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        percent_decode(F.col("_metadata.file_path")).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
