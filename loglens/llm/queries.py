@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_pairs, exact_copies, language_model, lattice_dedup, packing, passages, personal_data, shard_shuffle, shingle_join
+from loglens.llm import byte_pairs, decontamination, exact_copies, language_model, lattice_dedup, packing, passages, personal_data, shard_shuffle, shingle_join
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -99,3 +99,12 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
     return language_model.judge(docs, labels.where("quality = 1")).drop("text")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark item, and of which items."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = decontamination.item_words(documents(spark, tables_dir), items, window=10)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -31,9 +31,9 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offsets where words start and end; words are runs without ASCII white space."""
-    space = SPACE[np.frombuffer(data, np.uint8)]
+def word_bounds(data: bytes, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets where words start and end; words are runs without separators, ASCII white space by default."""
+    space = separators[np.frombuffer(data, np.uint8)]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     return edges[::2], edges[1::2]
 
