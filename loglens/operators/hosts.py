@@ -169,12 +169,23 @@ def param_shapes(records: DataFrame) -> DataFrame:
     Pages reached with many different numeric parameters (item ids, page
     numbers) collapse into one shape, which shows what a host serves.
     """
-    shaped = records.withColumn("shape", F.regexp_replace("dst_param", "[0-9]+", DIGIT_RUN_MARK))
+    shaped = records.withColumn("shape", param_shape("dst_param"))
     return shaped.groupBy("dst_host", "shape").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("dst_param").alias("params")
     )
 
 
+def param_shape(param: str) -> F.Column:
+    """A request parameter with each run of ASCII digits masked."""
+    return F.regexp_replace(param, "[0-9]+", DIGIT_RUN_MARK)
+
+
+def host_param_first_seen(records: DataFrame) -> DataFrame:
+    """The first UTC day of each host and parameter shape: ``dst_host``, ``shape`` and ``first_day``."""
+    shaped = with_event_day(records).select("dst_host", param_shape("dst_param").alias("shape"), "day")
+    return shaped.groupBy("dst_host", "shape").agg(F.min("day").alias("first_day"))
+
+
 def host_report_by_collector(records: DataFrame, files: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most requested hosts of each collecting node (``collector``, ``place``, ``dst_host``, ``n``).
 

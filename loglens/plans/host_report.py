@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from loglens.functions import formats
 from loglens.operators import hosts, records
 from loglens.session import build_session
+from loglens.sinks.releases import publish
 from loglens.sinks.targets import check_apart
 from loglens.sinks.text import write_single_file, write_sorted_lines
 from loglens.sources.files import scan_text
@@ -75,6 +76,18 @@ def run(spark: SparkSession, input_path: str, threshold: int, output: str) -> Da
     return ranked
 
 
+def publish_ranking(ranked: DataFrame, folder: str, inputs: Sequence[str] = ()) -> str:
+    """Renew the outputs ``report`` and ``ranking`` in ``folder`` together; returns the path of the new pair.
+
+    Readers who take the pair from ``sinks.releases.latest_release`` never see outputs of
+    different runs, nor those of a run that failed.
+    """
+    def write(draft: str) -> None:
+        write_outputs(ranked, f"{draft}/report", f"{draft}/ranking")
+
+    return publish(ranked.sparkSession, folder, write, inputs)
+
+
 def main(argv: list[str] | None = None) -> None:
     input_path, threshold, output = parse_arguments(list(sys.argv[1:] if argv is None else argv))
     spark = build_session("host_report")

@@ -23,7 +23,8 @@ _WRITER_FILE = re.compile(
 _PARTITION_DIR = re.compile(r"^[^=/]+=.*$")
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system that a path lies on, and the path as its own kind of object."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -42,7 +43,7 @@ def _only_writer_output(fs, folder) -> bool:
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is absent or holds only earlier Spark job output."""
-    fs, folder = _filesystem(spark, path)
+    fs, folder = filesystem(spark, path)
     if not fs.exists(folder):
         return
     if not fs.getFileStatus(folder).isDirectory() or not _only_writer_output(fs, folder):
@@ -53,10 +54,10 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 def check_apart(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
     """Raise if ``output`` equals, contains or lies inside one of the inputs."""
-    fs, folder = _filesystem(spark, output)
+    fs, folder = filesystem(spark, output)
     own = f"{fs.makeQualified(folder)}/"
     for path in inputs:
-        other_fs, other = _filesystem(spark, path)
+        other_fs, other = filesystem(spark, path)
         theirs = f"{other_fs.makeQualified(other)}/"
         if own.startswith(theirs) or theirs.startswith(own):
             raise ValueError(f"refusing to write {output}: it overlaps the input {path}")
@@ -70,7 +71,7 @@ def replace_folder(df: DataFrame, output: str, fmt: str, inputs: Sequence[str] =
     spark = df.sparkSession
     check_apart(spark, output, inputs)
     check_replaceable(spark, output)
-    fs, folder = _filesystem(spark, output)
+    fs, folder = filesystem(spark, output)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     beside = path(fs.makeQualified(folder).getParent(), f".{folder.getName()}-{uuid.uuid4().hex}")
     df.write.format(fmt).partitionBy(*partition_by).save(beside.toString())
