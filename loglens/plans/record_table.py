@@ -6,6 +6,7 @@ become further files of their day. Which folders make up the table is itself a s
 output, renewed in one step (see ``sinks.releases``); readers never see half an update.
 
     <table>/batches/batch=<name>/day=<day>/part-*    the records that one update added
+    <table>/erased/<name>/part-*                     hashes of users whose records must stay out
     <table>/release-<n>/folders                      the folders that belong to the table
 """
 
@@ -28,10 +29,11 @@ SCHEMA = "file_id bigint, line_no int, day date, " + ", ".join(f"{c} string" for
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _folders(spark: SparkSession, table: str) -> list[str]:
-    """Folders of the current table, one per update and day."""
+def _folders(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:
+    """Folders of the current table: of records, one per update and day, and of erased users."""
     release = latest_release(spark, table)
-    return [r.value for r in spark.read.text(f"{release}/folders").collect()] if release else []
+    listed = [r.value for r in spark.read.text(f"{release}/folders").collect()] if release else []
+    return [f for f in listed if f.startswith("batch=")], [f for f in listed if f.startswith("erased/")]
 
 
 def _read(spark: SparkSession, table: str, folders: Sequence[str]) -> DataFrame:
@@ -43,7 +45,30 @@ def _read(spark: SparkSession, table: str, folders: Sequence[str]) -> DataFrame:
 
 def read_record_table(spark: SparkSession, table: str) -> DataFrame:
     """The records stored so far (``COLUMNS``); filters on ``day`` read only that day's folders."""
-    return _read(spark, table, _folders(spark, table))
+    return _read(spark, table, _folders(spark, table)[0])
+
+
+def _erased(spark: SparkSession, table: str, lists: Sequence[str]) -> DataFrame:
+    paths = [f"{table.rstrip('/')}/{f}" for f in lists]
+    return spark.read.schema("user string").parquet(*paths) if paths else spark.createDataFrame([], "user string")
+
+
+def _write(new: DataFrame, table: str) -> list[str]:
+    """Write records to folders of their own, one per day; without any, nothing is left."""
+    batch = f"batch=b{uuid.uuid4().hex}"
+    written = f"{table.rstrip('/')}/batches/{batch}"
+    # A busy day is spread over as many files as its size needs; quiet ones share a task.
+    new.hint("rebalance", "day").write.partitionBy("day").parquet(written)
+    fs, path = filesystem(new.sparkSession, written)
+    added = [f"{batch}/{s.getPath().getName()}" for s in fs.listStatus(path) if s.isDirectory()]
+    if not added:
+        fs.delete(path, True)
+    return added
+
+
+def _publish(spark: SparkSession, table: str, folders: Sequence[str]) -> None:
+    listed = spark.createDataFrame([(f,) for f in folders], "value string").coalesce(1)
+    publish(spark, table, lambda draft: listed.write.text(f"{draft}/folders"))
 
 
 def update_record_table(lines: DataFrame, table: str, inputs: Sequence[str] = ()) -> int:
@@ -56,27 +81,49 @@ def update_record_table(lines: DataFrame, table: str, inputs: Sequence[str] = ()
     """
     spark = lines.sparkSession
     check_apart(spark, table, inputs)
-    folders = _folders(spark, table)
+    folders, erased = _folders(spark, table)
     arrived = records.parse_records(lines.select("file_id", "line_no", "line")).dropDuplicates(["file_id", "line_no"])
-    arrived = arrived.withColumn("day", R.event_day("date")).select(COLUMNS).checkpoint()
-    days = {f"day={r.day or NO_DAY}" for r in arrived.select("day").distinct().collect()}
+    allowed = arrived.join(_erased(spark, table, erased), F.sha2("user_id", 256) == F.col("user"), "left_anti") if erased else arrived
+    allowed = allowed.withColumn("day", R.event_day("date")).select(COLUMNS).checkpoint()
+    days = {f"day={r.day or NO_DAY}" for r in allowed.select("day").distinct().collect()}
     stored = _read(spark, table, [f for f in folders if f.split("/")[1] in days]).select("file_id", "line_no")
-    new = arrived.join(stored, ["file_id", "line_no"], "left_anti").select(COLUMNS)
-
-    batch = f"batch=b{uuid.uuid4().hex}"
-    written = f"{table.rstrip('/')}/batches/{batch}"
-    # A busy day is spread over as many files as its size needs; quiet ones share a task.
-    new.hint("rebalance", "day").write.partitionBy("day").parquet(written)
-    fs, path = filesystem(spark, written)
-    added = [f"{batch}/{s.getPath().getName()}" for s in fs.listStatus(path) if s.isDirectory()]
+    added = _write(allowed.join(stored, ["file_id", "line_no"], "left_anti").select(COLUMNS), table)
     if not added:
-        fs.delete(path, True)
         return 0
-    listed = spark.createDataFrame([(f,) for f in folders + added], "value string").coalesce(1)
-    publish(spark, table, lambda draft: listed.write.text(f"{draft}/folders"))
+    _publish(spark, table, folders + added + erased)
     return _read(spark, table, added).count()
 
 
+def erase_users(spark: SparkSession, table: str, users: DataFrame) -> list[str]:
+    """Take all records of ``users`` (``user_id``, exact text) out of the table and keep them out for good.
+
+    Days without their records are left as they are; the others are written again without
+    them. Returns the folders that these replace. The table no longer refers to them, but
+    they still hold the erased records: the owner must delete them, since this library
+    deletes nothing that an earlier run made. Only hashes of the users are kept, to turn
+    away records that arrive later. Repeating an erasure changes nothing.
+    """
+    folders, erased = _folders(spark, table)
+    wanted = users.where("user_id is not null").select(F.sha2("user_id", 256).alias("user")).distinct()
+    new = wanted.join(_erased(spark, table, erased), "user", "left_anti").checkpoint()
+    if new.isEmpty():
+        return []
+    listed = f"erased/b{uuid.uuid4().hex}"
+    new.write.parquet(f"{table.rstrip('/')}/{listed}")
+
+    stale: list[str] = []
+    if folders:
+        top = f"{table.rstrip('/')}/batches"
+        stored = spark.read.schema(SCHEMA).option("basePath", top).parquet(*(f"{top}/{f}" for f in folders))
+        folder = F.regexp_extract(F.url_decode("_metadata.file_path"), "/(batch=[^/]+/day=[^/]+)/[^/]+$", 1)
+        held = stored.select(folder.alias("folder"), F.sha2("user_id", 256).alias("user")).join(new, "user", "left_semi")
+        stale = [r.folder for r in held.select("folder").distinct().collect()]
+    kept = _read(spark, table, stale).join(new, F.sha2("user_id", 256) == F.col("user"), "left_anti")
+    added = _write(kept.select(COLUMNS), table)
+    _publish(spark, table, [f for f in folders if f not in set(stale)] + added + erased + [listed])
+    return [f"{table.rstrip('/')}/batches/{f}" for f in stale]
+
+
 def lines_arrived(lines: DataFrame, files: DataFrame, day: str) -> DataFrame:
     """Lines of the files that arrived on a UTC day (``files``: ``file_id``, ``arrived_at``)."""
     seconds = F.unix_seconds("arrived_at")

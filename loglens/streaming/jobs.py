@@ -32,7 +32,7 @@ WINDOW_SLIDE = "2 seconds"
 LATE_DELAY_SECONDS = 600
 
 
-def _start(
+def start_batches(
     df: DataFrame,
     emit: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
@@ -41,6 +41,7 @@ def _start(
     output_mode: str = "append",
     name: str | None = None,
 ) -> StreamingQuery:
+    """Run ``emit`` on every micro-batch of ``df``: all that is there now, or one every ``interval``."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(emit)
     if name:
         writer = writer.queryName(name)
@@ -100,7 +101,7 @@ def start_ingest(
             if preview_dir:
                 results.write_batch(head, preview_dir, batch_id)
 
-    return _start(lines, emit, checkpoint_dir, available_now, interval)
+    return start_batches(lines, emit, checkpoint_dir, available_now, interval)
 
 
 def read_preview(spark: SparkSession, preview_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def start_ingest_by_mtime(
         out = records.record_lines(records.parse_records(batch.join(passed, "path", "left_semi")))
         results.write_batch(out.select("path", "record"), output_dir, batch_id, fmt="text", partition_by=["path"])
 
-    return _start(stream_lines(spark, input_dir, max_files_per_trigger), emit, checkpoint_dir, available_now, interval)
+    return start_batches(stream_lines(spark, input_dir, max_files_per_trigger), emit, checkpoint_dir, available_now, interval)
 
 
 def read_ingested_by_mtime(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -159,7 +160,7 @@ def _start_update_log(agg: DataFrame, result_dir: str, checkpoint_dir: str, avai
     def emit(batch: DataFrame, batch_id: int) -> None:
         results.write_batch(batch, result_dir, batch_id)
 
-    return _start(agg, emit, checkpoint_dir, available_now, interval, output_mode="update")
+    return start_batches(agg, emit, checkpoint_dir, available_now, interval, output_mode="update")
 
 
 def start_host_counts(
@@ -230,7 +231,7 @@ def start_status_by_collector(
         joined = per_file.join(files.select("path", "collector"), "path", "left")
         results.write_batch(joined.groupBy("collector", "status").agg(F.sum("n").alias("n")), result_dir, batch_id)
 
-    return _start(statuses, emit, checkpoint_dir, available_now, interval)
+    return start_batches(statuses, emit, checkpoint_dir, available_now, interval)
 
 
 def read_status_by_collector(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -311,7 +312,7 @@ def start_top_hosts(
             candidates = candidates.unionByName(kept)
         results.write_batch(hosts.top_hosts(candidates, k, threshold), result_dir, batch_id)
 
-    return _start(counts, emit, checkpoint_dir, available_now, interval, output_mode="update")
+    return start_batches(counts, emit, checkpoint_dir, available_now, interval, output_mode="update")
 
 
 def read_top_hosts(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -337,28 +338,36 @@ def start_late_records(
     checkpoint. The next batch reads one row of that, and a replayed batch sees the same
     watermarks.
     """
-    state_dir = checkpoint_dir.rstrip("/") + "/event_times"
-    newest_dir = checkpoint_dir.rstrip("/") + "/event_time_max"
     timed = records.with_event_time(stream_records(spark, input_dir)).select("path", "date", F.unix_micros("event_time").alias("event_us"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = None
-        if batch_id > 0:
-            previous = session.read.schema("max_us bigint").parquet(results.batch_folder(newest_dir, batch_id - 1)).select(F.max("max_us")).scalar()
-        per_file = batch.groupBy("path").agg(F.max("event_us").alias("file_max"))
-        results.write_batch(per_file.join(files.select("path", "arrived_at"), "path", "left"), state_dir, batch_id)
-        seen = session.read.schema("path string, file_max bigint, arrived_at timestamp").parquet(results.batch_folder(state_dir, batch_id))
-        # One small row per file of the batch.
-        earlier = Window.orderBy(F.col("arrived_at").asc_nulls_last(), "path").rowsBetween(Window.unboundedPreceding, -1)
-        latest = F.greatest(F.max("file_max").over(earlier), F.lit(previous).cast("bigint"))
-        marks = seen.select("path", (latest - F.lit(delay_seconds * 1_000_000)).alias("mark_us"))
+        marks, _ = file_watermarks(batch, files, batch_id, checkpoint_dir, delay_seconds)
         late = batch.join(marks, "path").where(F.col("event_us") < F.col("mark_us"))
         results.write_batch(late.select("path", "date", F.timestamp_micros("mark_us").alias("watermark")), result_dir, batch_id)
-        newest = seen.agg(F.greatest(F.max("file_max"), F.lit(previous).cast("bigint")).alias("max_us"))
-        results.write_batch(newest, newest_dir, batch_id)
 
-    return _start(timed, emit, checkpoint_dir, available_now, interval)
+    return start_batches(timed, emit, checkpoint_dir, available_now, interval)
+
+
+def file_watermarks(batch: DataFrame, files: DataFrame, batch_id: int, checkpoint_dir: str, delay_seconds: int) -> tuple[DataFrame, int | None]:
+    """The watermark of every file of a batch (``path``, ``mark_us``), and that of the next batch.
+
+    ``batch`` has ``path`` and ``event_us``. Both watermarks are null before the first event.
+    """
+    session = batch.sparkSession
+    state_dir, newest_dir = (f"{checkpoint_dir.rstrip('/')}/{name}" for name in ("event_times", "event_time_max"))
+    previous = None
+    if batch_id > 0:
+        previous = session.read.schema("max_us bigint").parquet(results.batch_folder(newest_dir, batch_id - 1)).agg(F.max("max_us")).first()[0]
+    per_file = batch.groupBy("path").agg(F.max("event_us").alias("file_max"))
+    results.write_batch(per_file.join(files.select("path", "arrived_at"), "path", "left"), state_dir, batch_id)
+    seen = session.read.schema("path string, file_max bigint, arrived_at timestamp").parquet(results.batch_folder(state_dir, batch_id))
+    # One small row per file of the batch.
+    earlier = Window.orderBy(F.col("arrived_at").asc_nulls_last(), "path").rowsBetween(Window.unboundedPreceding, -1)
+    delay = F.lit(delay_seconds * 1_000_000)
+    latest = F.greatest(F.max("file_max").over(earlier), F.lit(previous).cast("bigint"))
+    newest = seen.agg(F.greatest(F.max("file_max"), F.lit(previous).cast("bigint")).alias("max_us"))
+    results.write_batch(newest, newest_dir, batch_id)
+    return seen.select("path", (latest - delay).alias("mark_us")), newest.select(F.col("max_us") - delay).first()[0]
 
 
 def read_late_records(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -385,7 +394,7 @@ def start_batch_sizes(
         n = batch.agg(F.countDistinct("path").cast("bigint").alias("n_files")).where(F.col("n_files") > 0)
         results.write_batch(n, result_dir, batch_id)
 
-    return _start(files.select("path"), emit, checkpoint_dir, available_now, interval)
+    return start_batches(files.select("path"), emit, checkpoint_dir, available_now, interval)
 
 
 def read_batch_sizes(spark: SparkSession, result_dir: str) -> DataFrame:

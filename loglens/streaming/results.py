@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sinks.targets import check_replaceable
+from loglens.sinks.targets import check_replaceable, filesystem
 
 
 def batch_folder(folder: str, batch_id: int) -> str:
@@ -78,3 +78,12 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     log = spark.read.parquet(folder)
     last = log.select(F.max("batch_id")).scalar()
     return log.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def read_state(spark: SparkSession, folder: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """What the latest batch, or a given one, left for the next; empty before the first."""
+    if batch_id is None:
+        fs, top = filesystem(spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(top)] if fs.exists(top) else []
+        batch_id = max((int(n.split("=")[1]) for n in names if n.startswith("batch_id=")), default=-1)
+    return spark.read.schema(schema).parquet(batch_folder(folder, batch_id)) if batch_id >= 0 else spark.createDataFrame([], schema)

@@ -7,6 +7,7 @@ import pytest
 from loglens.plans import access_queries as A
 from loglens.plans import file_queries as FQ
 from loglens.plans import text_queries as TQ
+from loglens.plans import timeline_queries as T
 from tests.conftest import tables_root
 from tests.oracle import assert_matches_sql
 
@@ -69,6 +70,10 @@ CASES = [
     (A.host_weekly_trend, A.HOST_WEEKLY_TREND_SQL),
     (A.user_ip_churn, A.USER_IP_CHURN_SQL),
     (A.server_ip_hourly_load, A.SERVER_IP_HOURLY_LOAD_SQL),
+    (T.host_param_first_seen, T.HOST_PARAM_FIRST_SEEN_SQL),
+    (T.user_ip_history, T.USER_IP_HISTORY_SQL),
+    (T.host_transitions, T.HOST_TRANSITIONS_SQL),
+    (T.visit_funnel, T.VISIT_FUNNEL_SQL),
 ]
 
 
