@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import tasks_for_groups
@@ -41,18 +41,30 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - have)], x[width - have:]) if width > have else x
 
 
-def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Smallest phrase, hash of the words, first window and number of windows of each stretch."""
+def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest phrase, hash of the words, first window and number of windows of each stretch, and whether the phrase occurs in it twice."""
     if len(words) < window:
-        return (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-    least = sliding_minimum(run_hashes(words, PHRASE), window - PHRASE + 1)
+        return (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
+    phrases, width = run_hashes(words, PHRASE), window - PHRASE + 1
+    least = sliding_minimum(phrases, width)
     at = np.arange(len(least))
     change = np.ones(len(least), bool)
     change[1:] = least[1:] != least[:-1]
     since = at - np.maximum.accumulate(np.where(change, at, 0))
     first = np.flatnonzero(since % STRETCH == 0)
     count = np.diff(first, append=len(least))
-    return least[first], span_hashes(words, first, first + count + window - 1), first, count
+    return least[first], span_hashes(words, first, first + count + window - 1), first, count, twice(phrases, least, first, first + count + width - 2, width)
+
+
+def twice(phrases: np.ndarray, least: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
+    """Whether the smallest phrase of the window at ``first`` occurs more than once from there to ``last``."""
+    # A phrase is the smallest of some window if it equals the largest minimum of those that hold it.
+    edge = np.zeros(width - 1, np.uint64)
+    at = np.flatnonzero(phrases == ~sliding_minimum(~np.concatenate([edge, least, edge]), width))
+    known, number = np.unique(phrases[at], return_inverse=True)
+    places = np.append(np.sort(number * len(phrases) + at), [np.iinfo(np.int64).max] * 2)
+    own = np.searchsorted(known, least[first]) * len(phrases)
+    return places[np.searchsorted(places, own + first) + 1] <= own + last
 
 
 def automata(phrases: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
@@ -94,17 +106,19 @@ def without_repeats(docs: DataFrame, window: int, id_column: str = "doc_id", tex
                 part = batch.slice(at, 512)
                 found = [stretches(word_hashes((t or "").encode()), window) for t in part.column(3).to_pylist()]
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                phrase, stretch, first, count = (np.concatenate(c) for c in zip(*found, strict=True))
+                phrase, stretch, first, count, again = (np.concatenate(c) for c in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(owner), part.column(1).take(owner), part.column(2).take(owner), pa.array(phrase.view(np.int64)),
-                     pa.array((stretch >> np.uint64(20)).view(np.int64)), pa.array(first * STRETCH + count - 1)],
-                    ["row", "id", "key", "phrase", "stretch", "place"])
+                     pa.array(stretch.view(np.int64)), pa.array(first * STRETCH + count - 1), pa.array(again)],
+                    ["row", "id", "key", "phrase", "stretch", "place", "again"])
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "id", "key", "text")
-    every = staged(numbered.mapInArrow(scan, "row bigint, id bigint, key bigint, phrase bigint, stretch bigint, place bigint"))
+    every = staged(numbered.mapInArrow(scan, "row bigint, id bigint, key bigint, phrase bigint, stretch bigint, place bigint, again boolean"))
 
+    # A repeat needs its smallest phrase twice: in two stretches or within one.
+    common = every.groupBy("phrase").agg((F.count("*") > 1).alias("several"), F.bool_or("again").alias("again")).where("several or again").select("phrase")
     distinct = every.groupBy("phrase", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("row", "place")).alias("one"))
-    repeated = distinct.withColumn("all", F.sum("times").over(Window.partitionBy("phrase"))).where("all > 1")
+    repeated = distinct.join(common, "phrase", "left_semi")
     repeated = staged(repeated.select("phrase", "stretch", "times", "one.row", "one.place"))
     names = every.select("row", "id", "key").distinct()
     wanted = repeated.groupBy("row").agg(F.collect_list(F.struct("phrase", "stretch", "times", "place")).alias("own")).join(names, "row")

@@ -44,6 +44,19 @@ def test_repeats_equal_a_plain_count_of_windows(spark, words, monkeypatch):
             assert i not in found
 
 
+def test_repeats_within_one_text(spark):
+    random = np.random.default_rng(7)
+    prose = lambda n: " ".join(random.choice([f"w{i}" for i in range(5000)], n))
+    texts = ["word " * 40, "tick tock " * 20, "a b c d e f g h i " * 6, f"{prose(50)} {'again ' * 45} {prose(50)}", "word " * 35]
+    passage = prose(36)
+    texts += [f"{passage} {passage}", f"{passage} {prose(3)} {passage}", prose(300), " ".join(prose(20).split() * 19)]
+    for text in texts:
+        # Each text is a corpus of its own, so that nothing but itself can hold the repeat.
+        rows = passages.without_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string"), 35).collect()
+        n, removed, kept = next(expected([text], 35))
+        assert [(r.n_words, r.n_removed, r.kept) for r in rows] == ([(n, removed, kept)] if removed else []), text
+
+
 def test_repeats_of_odd_rows(spark):
     schema = "doc_id long, text string"
     assert passages.without_repeats(spark.createDataFrame([], schema), 12).count() == 0
