@@ -2,8 +2,10 @@
 
 Each table projects a vector at random to two blocks of eight dimensions and rounds both
 to the E8 lattice, the densest one there; vectors that point almost the same way mostly
-share a cell, or lie in neighbouring ones, which are probed. Vectors that meet in a cell
-of any table form groups, within which every pair's cosine is computed exactly.
+share a cell, or lie in neighbouring ones, which are probed. In very large tables many
+others meet by chance; a signature of random signs tells nearly all of these apart. The
+vectors that remain together form groups, within which every pair's cosine is computed
+exactly.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from loglens.llm.words import mixed
 TABLES = 24
 #: Cell widths: a unit vector is scaled by this before it is projected.
 SCALE = 0.8
+#: Random signs of a signature.
+SIGNS = 128
 #: Vectors of one block of a comparison.
 BLOCK_VECTORS = 2048
 
@@ -95,7 +99,12 @@ def near_vectors(vectors: DataFrame, cosine: float, id_column: str = "vec_id", v
 
     placed = staged(distinct.select("node", F.xxhash64("label").alias("salt"), "vector").mapInArrow(hashed, "node bigint, cell bigint"))
     hubs = placed.groupBy("cell").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    groups = components(placed.join(hubs, "cell").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    met = placed.join(hubs, "cell").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    marks = staged(distinct.select("node", "vector").mapInArrow(signed, "node bigint, low bigint, high bigint"))
+    for end in ("a", "b"):
+        met = met.join(marks.select(F.col("node").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in ("low", "high"))), end)
+    different = F.bit_count(F.col("a_low").bitwiseXOR(F.col("b_low"))) + F.bit_count(F.col("a_high").bitwiseXOR(F.col("b_high")))
+    groups = components(met.where(different <= most_different(cosine)).select("a", "b"))
     members = distinct.join(groups, "node").withColumn("one", F.lit(1))
     dealt = tasks_for_groups(members, "component", "node", "one", BLOCK_VECTORS)
 
@@ -113,6 +122,22 @@ def near_vectors(vectors: DataFrame, cosine: float, id_column: str = "vec_id", v
     return every.select(F.col("id").alias(id_column), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On which side of random planes each vector lies, as two 64-bit numbers."""
+    for batch in batches:
+        nodes = batch.column(0).to_numpy()
+        for at, unit in units(batch.column(1)):
+            planes = np.random.default_rng((SIGNS, unit.shape[1])).standard_normal((unit.shape[1], SIGNS))
+            halves = np.packbits(unit @ planes > 0, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[at]), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())], ["node", "low", "high"])
+
+
+def most_different(cosine: float) -> int:
+    """Signs in which vectors of that cosine differ, six standard deviations above the mean."""
+    share = float(np.arccos(np.clip(cosine, -1, 1))) / np.pi
+    return int(SIGNS * share + 6 * np.sqrt(SIGNS * share * (1 - share)) + 1)
+
+
 def units(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions and unit vectors, for each vector length that occurs."""
     lengths = column.value_lengths().to_numpy()

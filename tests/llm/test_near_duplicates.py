@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loglens.llm import lattice_dedup, shingle_join
@@ -93,6 +94,22 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
 
 
+def test_vectors_that_meet_by_chance_are_told_apart():
+    random = np.random.default_rng(5)
+    base = random.standard_normal((4000, 64))
+    near = base + 0.35 * random.standard_normal((4000, 64))
+    unit = [x / np.linalg.norm(x, axis=1, keepdims=True) for x in (base, near)]
+    marks = []
+    for x in unit:
+        batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array(list(x), pa.list_(pa.float64()))], ["node", "vector"])
+        marks.append(np.stack([c.to_numpy() for c in next(lattice_dedup.signed([batch])).columns[1:]], axis=1))
+    different = lambda a, b: np.unpackbits((a ^ b).view(np.uint8), axis=1).sum(axis=1)
+    linked = (unit[0] * unit[1]).sum(axis=1) >= 0.93
+    most = lattice_dedup.most_different(0.93)
+    assert linked.sum() > 1000 and (different(marks[0], marks[1])[linked] <= most).all()
+    assert (different(marks[0], np.roll(marks[0], 1, axis=0)) <= most).sum() <= 1
+
+
 @pytest.mark.parametrize("block", [2048, 20])
 def test_vector_links_equal_those_of_all_pairs(spark, block, monkeypatch):
     monkeypatch.setattr(lattice_dedup, "BLOCK_VECTORS", block)
