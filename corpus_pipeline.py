@@ -11,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import exact_copies, language_model, packing, personal_data, shingle_join
-from loglens.llm.queries import END_ID, SEQUENCE_TOKENS, documents, tokenizer
-from loglens.llm.staging import staged
+from loglens.llm.queries import END_ID, SEQUENCE_TOKENS, documents, tokenizer, trusted_texts
+from loglens.llm.staging import free_name, staged
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like those labelled as good."""
-    trusted = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1")
-    return language_model.judge(docs, trusted).where("kept").select(docs.columns)
+    return language_model.judge(docs, trusted_texts(spark, tables_dir)).where(F.col(free_name(docs, "kept"))).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with the same text, ignoring ASCII case."""
-    return exact_copies.mark_copies(docs).where("kept").select(docs.columns)
+    return exact_copies.mark_copies(docs).where(F.col(free_name(docs, "kept"))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.staging import staged
+from loglens.llm.staging import free_name, staged
 
 #: Bytes of distinct content a task's table holds before it spills.
 TABLE_BYTES = 24 << 20
@@ -137,7 +137,8 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Texts are equal when they match after lower-casing A to Z; null counts as empty. Of
     equal texts the row with the largest id is kept: a null id ranks lowest, and of rows
     that also share the id one is kept. All columns of ``docs`` stay; names that start
-    with ``_`` are taken. An empty table gives an empty table.
+    with ``_`` are taken. A result whose name ``docs`` already uses gets ``_new`` behind
+    it. An empty table gives an empty table.
     """
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     digest = F.unhex(F.sha2(text, 256))
@@ -166,8 +167,8 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = docs.withColumn("_digest", digest)
     joined = rows.join(groups, "_digest")
     tied = (F.col("_ties") > 1) & F.col(id_column).cast("bigint").eqNullSafe(F.col("_keep"))
-    single = joined.where(~tied).withColumn("kept", F.col(id_column).cast("bigint").eqNullSafe(F.col("_keep")))
+    single = joined.where(~tied).withColumn("_kept", F.col(id_column).cast("bigint").eqNullSafe(F.col("_keep")))
     among = Window.partitionBy("_digest").orderBy(F.lit(1))
-    several = rows.join(groups.where("_ties > 1"), "_digest").where(tied).withColumn("kept", F.row_number().over(among) == 1)
-    return single.unionByName(several).select(
-        *docs.columns, F.lower(F.hex("_digest")).alias("text_sha256"), F.col("_keep").alias("keep_id"), F.col("_rows").alias("group_size"), "kept")
+    several = rows.join(groups.where("_ties > 1"), "_digest").where(tied).withColumn("_kept", F.row_number().over(among) == 1)
+    results = {"text_sha256": F.lower(F.hex("_digest")), "keep_id": F.col("_keep"), "group_size": F.col("_rows"), "kept": F.col("_kept")}
+    return single.unionByName(several).select(*docs.columns, *(value.alias(free_name(docs, name)) for name, value in results.items()))

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.llm.staging import among, staged
+from loglens.llm.staging import among, free_name, staged
 
 ORDER = 4
-#: Bits of a character. Those beyond U+7FFF share their numbers with others.
+#: Bits of a character's number.
 BITS = 15
+#: Letters of all alphabets lie before this and have numbers of their own. The characters
+#: beyond take turns in the rest, which holds nearly all of the common Chinese ones.
+ALPHABETS = 0x3000
 #: Characters that are looked at together.
 SLICE = 1 << 20
 #: Bytes of text that share one set of answers.
@@ -43,7 +46,8 @@ def runs(text: str) -> Iterator[np.ndarray]:
     """
     for at in range(0, len(text), SLICE):
         before = text[max(0, at - ORDER + 1):at].rjust(ORDER - 1, "\n")
-        characters = np.frombuffer((before + text[at:at + SLICE]).encode("utf-32-le", "replace"), "<u4") & ((1 << BITS) - 1)
+        characters = np.frombuffer((before + text[at:at + SLICE]).encode("utf-32-le", "replace"), "<u4")
+        characters = np.where(characters < ALPHABETS, characters, ALPHABETS + (characters - ALPHABETS) % ((1 << BITS) - ALPHABETS))
         out = np.ones(len(characters) - ORDER + 1, np.int64)
         for k in range(ORDER):
             out = out << BITS | characters[k:k + len(out)]
@@ -181,7 +185,8 @@ def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_c
     ``trusted`` holds, under the same name, the ids of texts to learn from. Texts of a few
     characters lean towards the median of their language, so empty and null ones are kept,
     as is everything in a language without trusted texts to measure. A null language is one
-    of its own. All columns of ``docs`` stay; names that start with ``_`` are taken.
+    of its own. All columns of ``docs`` stay; names that start with ``_`` are taken. A
+    result whose name ``docs`` already uses gets ``_new`` behind it.
     """
     ids = trusted.select(F.col(id_column).cast("bigint").alias("id")).distinct()
     named = docs.withColumn("_id", F.col(id_column).cast("bigint")).withColumn("_key", F.xxhash64(text_column))
@@ -208,4 +213,5 @@ def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_c
     middle = F.coalesce("_median", F.lit(median))
     surprise = (F.coalesce("_sum", F.lit(0.0)) + STEADY * middle) / (F.coalesce("_length", F.lit(0)) + STEADY)
     threshold = F.coalesce(middle + MARGIN * (F.col("_high") - middle) + middle / F.col("_texts"), F.lit(float("inf")))
-    return rows.select(*docs.columns, F.exp(surprise).alias("perplexity"), F.exp(threshold).alias("threshold"), (surprise <= threshold).alias("kept"))
+    results = {"perplexity": F.exp(surprise), "threshold": F.exp(threshold), "kept": surprise <= threshold}
+    return rows.select(*docs.columns, *(value.alias(free_name(docs, name)) for name, value in results.items()))

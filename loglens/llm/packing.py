@@ -3,9 +3,10 @@
 Documents longer than a sequence are cut. The number of pieces of each length is a
 histogram of at most ``capacity`` rows, so planning needs no data: patterns of up to
 three lengths that fill a sequence exactly are enumerated, non-negative least squares
-finds how often to repeat each one to explain the histogram, the repeats are rounded
-down, and best fit packs what is left. The pieces then take their places by rank
-within their length, in parallel.
+finds how often to repeat each one to explain the histogram, the repeats are rounded,
+and best fit packs what is left. How much of the fit to use is tried out, since best fit
+needs some pieces of every length. The pieces then take their places by rank within
+their length, in parallel.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglens.llm.byte_pairs import byte_letters
-from loglens.llm.staging import staged
+from loglens.llm.staging import free_name, staged
 
 #: Word forms remembered by a Python worker before it starts afresh (about 30 MB).
 REMEMBERED_WORDS = 200_000
@@ -34,8 +35,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 STRANDS = 64
 #: Updates of the fit.
 UPDATES = 300
-#: Share of the fitted repeats that is used: best fit needs some pieces of every length.
-FITTED = 0.8
+#: Shares of the fitted repeats that are tried.
+FITTED = (0.9, 0.7, 0.5, 0.3, 0.1, 0.0)
 
 
 class WordMemory:
@@ -177,22 +178,30 @@ def fit_repeats(ways: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Length patterns with their repeats that together hold every piece exactly once."""
-    left = counts.astype(int).copy()
+    """Length patterns with their repeats that together hold every piece exactly once.
+
+    Of the plans for each share of the fitted repeats, the one with the fewest sequences.
+    """
+    counts = counts.astype(int)
+    full = [((capacity,), int(counts[capacity]))] if counts[capacity] else []
+    counts = np.where(np.arange(capacity + 1) < capacity, counts, 0)
+    ways = patterns(np.flatnonzero(counts), capacity)
+    fitted = fit_repeats(ways, counts) if len(ways) else np.empty(0)
+    plans = (planned(ways, share * fitted, counts.copy(), capacity) for share in FITTED)
+    return full + min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def planned(ways: np.ndarray, repeats: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """The patterns as often as ``repeats`` says, in whole numbers, and best fit for what is ``left``."""
     plan: list[tuple[tuple[int, ...], int]] = []
-    if left[capacity]:
-        plan.append(((capacity,), int(left[capacity])))
-        left[capacity] = 0
-    ways = patterns(np.flatnonzero(left), capacity)
-    if len(ways):
-        # Rounding the running total keeps the sum of many small repeats.
-        repeats = np.diff(np.floor(np.cumsum(FITTED * fit_repeats(ways, left)) + 0.5), prepend=0).astype(int)
-        for way, times in zip(ways[repeats > 0], repeats[repeats > 0], strict=True):
-            lengths, each = np.unique(way[way > 0], return_counts=True)
-            times = min(int(times), int((left[lengths] // each).min()))
-            if times > 0:
-                left[lengths] -= times * each
-                plan.append((tuple(int(n) for n in way if n), times))
+    # Rounding the running total keeps the sum of many small repeats.
+    repeats = np.diff(np.floor(np.cumsum(repeats) + 0.5), prepend=0).astype(int)
+    for way, times in zip(ways[repeats > 0], repeats[repeats > 0], strict=True):
+        lengths, each = np.unique(way[way > 0], return_counts=True)
+        times = min(int(times), int((left[lengths] // each).min()))
+        if times > 0:
+            left[lengths] -= times * each
+            plan.append((tuple(int(n) for n in way if n), times))
     return plan + best_fit(left, capacity)
 
 
@@ -225,7 +234,8 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
     """Each piece with its ``sequence_id`` and its ``offset`` there; sequences have no gaps.
 
     ``pieces`` needs a ``length`` from 1 to ``capacity``; all its columns stay (names that
-    start with ``_`` are taken). ``order`` names columns that order equal lengths. An
+    start with ``_`` are taken); a result whose name is used already gets ``_new`` behind
+    it. ``order`` names columns that order equal lengths. An
     empty table gives an empty table. The driver holds a histogram and a plan, whose
     sizes depend on ``capacity`` alone.
     """
@@ -249,7 +259,7 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
         sequences += times
     firsts = spark.createDataFrame([(*k, v) for k, v in before.items()], "length bigint, _strand bigint, _before bigint")
     columns = zip(*places, strict=True) if places else [[]] * 5
-    names = ["length", "_from", "_to", "_sequence", "offset"]
+    names = ["length", "_from", "_to", "_sequence", "_offset"]
     places = spark.createDataFrame(pa.table({k: pa.array(v, pa.int64()) for k, v in zip(names, columns, strict=True)}))
     ranked = (
         pieces.withColumn("_strand", strand)
@@ -259,4 +269,4 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
         .withColumn("_rank", F.col("_rank") + F.col("_before"))
     )
     placed = ranked.join(F.broadcast(places), (ranked["length"] == places["length"]) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
-    return placed.select(*[ranked[c] for c in pieces.columns], (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), placed["offset"])
+    return placed.select(*[ranked[c] for c in pieces.columns], (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias(free_name(pieces, "sequence_id")), F.col("_offset").alias(free_name(pieces, "offset")))

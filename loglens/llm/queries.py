@@ -23,6 +23,11 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def trusted_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents labelled as good and not as toxic."""
+    return spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1 and coalesce(toxic, 0) = 0")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     pieces = packing.cut_documents(documents(spark, tables_dir), tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
@@ -96,9 +101,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents read like those labelled as good, by perplexity."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
-    return language_model.judge(docs, labels.where("quality = 1")).drop("text")
+    return language_model.judge(docs, trusted_texts(spark, tables_dir)).drop("text")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

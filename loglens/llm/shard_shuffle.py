@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.staging import staged
+from loglens.llm.staging import free_name, staged
 
 #: Bytes of the rows that one task shuffles in memory.
 BUCKET_BYTES = 32 << 20
@@ -36,7 +36,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int, size: Column, b
     ``size`` gives a row's bytes. Shards' row counts differ by one at most. The order
     depends on the seed and on how the table's files are read, not on any value, so
     nulls, repeated rows and equal keys need no care. All columns stay; names that
-    start with ``_`` are taken. An empty table gives an empty table.
+    start with ``_`` are taken. A result whose name ``docs`` already uses gets ``_new``
+    behind it. An empty table gives an empty table.
     """
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
@@ -54,7 +55,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int, size: Column, b
     before = staged(counts.select("_bucket", (F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).alias("_before")))
     place = F.col("_row") + F.col("_before")
     return written.join(before, "_bucket").select(
-        *docs.columns, F.pmod(place, F.lit(shards)).cast("int").alias("shard"), F.floor(place / shards).cast("bigint").alias("slot"))
+        *docs.columns, F.pmod(place, F.lit(shards)).cast("int").alias(free_name(docs, "shard")),
+        F.floor(place / shards).cast("bigint").alias(free_name(docs, "slot")))
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:

@@ -13,9 +13,11 @@ SLOTS = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder ``spark.checkpoint.dir`` names; a temporary one only where that is unset."""
+    """The folder ``spark.checkpoint.dir`` names; in local mode a temporary one where that is unset."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not named:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         named = tempfile.mkdtemp(prefix="loglens-shared-")
         spark.sparkContext.setCheckpointDir(named)
     return named.rstrip("/")
@@ -34,6 +36,14 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` for a column that is added to ``df``; with ``_new`` behind it where ``df`` has that name already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_new"
+    return name
+
+
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``id``, ``key`` (a hash of the text) and ``text``; id and key name a document between steps."""
     return docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))

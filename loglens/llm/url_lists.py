@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.llm.staging import free_name
+
 #: An address: scheme, perhaps a user, the host, perhaps a port, then the path.
 ADDRESS = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)"
 
@@ -39,7 +41,7 @@ def listed_captures(captures: DataFrame, entries: DataFrame, url_column: str = "
     A name is a domain, which covers all below it, or a host with a path, which covers
     that page. Entries hold from the start of their day. Captures without a usable address
     or time are on no list. Repeated rows and all columns stay; names that start with
-    ``_`` are taken.
+    ``_`` are taken. A result whose name ``captures`` already uses gets ``_new`` behind it.
     """
     url = F.col(url_column)
     rows = captures.withColumn("_host", host(url)).withColumn("_path", F.regexp_extract(url, ADDRESS, 2)).withColumn("_day", F.to_date(time_column))
@@ -51,6 +53,7 @@ def listed_captures(captures: DataFrame, entries: DataFrame, url_column: str = "
     held = intervals(entries)
     asked = named.select("name", "_day").distinct()
     active = asked.join(held, (asked["name"] == held["name"]) & (F.col("_day") >= F.col("since")) & (F.col("until").isNull() | (F.col("_day") < F.col("until")))).select(asked["name"], "_day", "list")
-    found = named.join(active, ["name", "_day"]).groupBy("_host", "_path", "_day").agg(F.sort_array(F.collect_set("list")).alias("lists"))
-    lists = F.coalesce("lists", F.array().cast("array<string>"))
-    return rows.join(found, ["_host", "_path", "_day"], "left").select(*captures.columns, lists.alias("lists"), (F.size(lists) > 0).alias("blocked"))
+    found = named.join(active, ["name", "_day"]).groupBy("_host", "_path", "_day").agg(F.sort_array(F.collect_set("list")).alias("_lists"))
+    lists = F.coalesce("_lists", F.array().cast("array<string>"))
+    return rows.join(found, ["_host", "_path", "_day"], "left").select(
+        *captures.columns, lists.alias(free_name(captures, "lists")), (F.size(lists) > 0).alias(free_name(captures, "blocked")))

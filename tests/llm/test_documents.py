@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm import byte_pairs, exact_copies, packing, personal_data, shard_shuffle
+from loglens.llm import byte_pairs, exact_copies, language_model, packing, personal_data, shard_shuffle, url_lists
 
 # All texts, addresses and numbers below are made up for these tests.
 TEXTS = [
@@ -90,6 +90,38 @@ def test_plans_hold_each_piece_once_and_waste_little():
     assert sum(times for _, times in plan) <= 1.01 * least + 1
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_plans_need_no_more_sequences_than_best_fit(seed):
+    random = np.random.default_rng(seed)
+    lengths = np.minimum(random.lognormal(5.5, 1.2, 3000).astype(int) + 1, 1024)
+    counts = np.bincount(lengths, minlength=1025)
+    total = lambda plan: sum(times for _, times in plan)
+    assert total(packing.plan_sequences(counts, 1024)) <= total(packing.best_fit(counts.copy(), 1024))
+
+
+def test_columns_of_the_caller_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "a", 10), (2, "A", 20), (3, "b", 30)], "doc_id long, text string, mine int")
+
+    def check(found, names, rows):
+        assert [c for c in found.columns if c not in rows.columns] == [f"{n}_new" for n in names]
+        assert sorted(r.doc_id * 10 for r in found.collect()) == sorted(r[names[0]] for r in found.collect())
+        return found
+
+    named = lambda *names: docs.select("doc_id", "text", *(F.col("mine").alias(n) for n in names))
+    names = ["text_sha256", "keep_id", "group_size", "kept"]
+    assert sorted(r.doc_id for r in check(exact_copies.mark_copies(named(*names)), names, named(*names)).where("kept_new").collect()) == [2, 3]
+    check(shard_shuffle.shuffle_into_shards(named("shard", "slot"), 2, 1, F.lit(9)), ["shard", "slot"], named("shard", "slot"))
+    pieces = named("sequence_id", "offset").withColumn("length", F.lit(3).cast("bigint"))
+    check(packing.pack(pieces, 8, ["doc_id"]), ["sequence_id", "offset"], pieces)
+    names = ["perplexity", "threshold", "kept"]
+    with_language = named(*names).withColumn("lang", F.lit("xx"))
+    check(language_model.judge(with_language, docs.select("doc_id")), names, with_language)
+    names = ["lists", "blocked"]
+    captures = named(*names).withColumn("url", F.lit("http://a.example/")).withColumn("fetched_at", F.lit("2024-01-02").cast("timestamp"))
+    entries = spark.createDataFrame([("list", "a.example", "2024-01-01", True)], "list string, name string, day string, listed boolean").withColumn("day", F.to_date("day"))
+    assert check(url_lists.listed_captures(captures, entries), names, captures).where("blocked_new").count() == 3
+
+
 def lowered(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 

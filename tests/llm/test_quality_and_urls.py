@@ -27,6 +27,16 @@ def test_model_is_a_distribution_after_every_context(spark):
     assert chances(" th")[ord("e")] > 0.5 > chances(" th")[ord("q")]
 
 
+def test_letters_of_different_scripts_have_different_numbers():
+    def numbers(first, last):
+        text = "".join(map(chr, range(first, last)))
+        return {int(r) & (1 << language_model.BITS) - 1 for part in language_model.runs(text) for r in part}
+
+    chinese, latin, greek = numbers(0x4E00, 0xA000), numbers(0x20, 0x250), numbers(0x370, 0x400)
+    assert not chinese & latin and not chinese & greek and not latin & greek
+    assert len(latin) == 0x250 - 0x20 and len(chinese) > 20_000
+
+
 def test_noise_is_rejected_and_held_out_text_kept(spark):
     random = np.random.default_rng(8)
     syllables = ["an", "the", "ing", "or", "ble", "sta", "re", "on"]
