@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 KINDS = ("email", "ip", "card", "phone", "address", "account")
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-#: Words that announce a secret or an account's identifier.
+#: Words that announce a secret or an account's identifier, in any case.
 CUES = ("account", "api key", "api_key", "apikey", "iban", "passport", "passwd", "password", "secret", "ssn", "token", "user id", "user_id")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -31,7 +31,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,15}$")
 #: Web addresses are personal when they name a user before the host or as a home folder.
 PERSONAL_ADDRESS = re.compile(r"[^\s/@<>\"']+@[^\s<>\"'/]+(?:/[^\s<>\"']*)?|[A-Za-z0-9.-]+(?::[0-9]+)?/~[^\s<>\"']+")
-IDENTIFIER = re.compile(r"(?: ?(?:no\.?|number|is))? ?[:=#]? ?[\"']?([A-Za-z0-9][A-Za-z0-9_-]{7,})")
+IDENTIFIER = re.compile(r"(?: ?(?:no\.?|number|is))? ?[:=#]? ?[\"']?([A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3}(?![A-Za-z0-9]))?|[A-Za-z0-9][A-Za-z0-9_-]{7,})")
+#: Lower-cases A to Z alone, so that places in a text stay the same.
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 Span = tuple[int, int, int]
 
@@ -43,8 +45,7 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(sign, (sign if sign in "@+" else "0", 1))
     found.add_word("://", (":", 3))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -62,7 +63,7 @@ def spans(text: str) -> list[Span]:
     """
     out: list[Span] = []
     free = [0] * len(KINDS)
-    for last, (sign, length) in anchors().iter(text):
+    for last, (sign, length) in anchors().iter(text.lower() if text.isascii() else text.translate(LOWER)):
         at = last - length + 1
         if sign == "0":
             if at >= free[1]:

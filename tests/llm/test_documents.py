@@ -202,6 +202,14 @@ def test_personal_data_is_masked_and_other_text_kept(docs):
     assert personal_data.find_personal_data(docs).where("size(spans) = 0").count() > 5
 
 
+@pytest.mark.parametrize(("text", "masked"), [
+    ("API key: ab12cd34ef56.", "API key: <ACCOUNT>."), ("my User ID 12345678 é", "my User ID <ACCOUNT> é"), ("İ api Key=ab12cd34", "İ api Key=<ACCOUNT>"),
+    ("IBAN DE89 3704 0044 0532 0130 00 is mine", "IBAN <ACCOUNT> is mine"), ("account of the last year 2023", "account of the last year 2023"),
+])
+def test_identifiers_are_masked_in_their_usual_spellings(text, masked):
+    assert personal_data.mask(text) == masked
+
+
 def test_digest_of_a_piece_is_that_of_its_ids(docs):
     rows = packing.cut_documents(docs, tokenizer("byte_bpe_50k.json"), 2, 64).withColumn("crc", F.crc32("ids")).limit(5).collect()
     assert all(zlib.crc32(r.ids) == r.crc for r in rows)
