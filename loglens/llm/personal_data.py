@@ -32,8 +32,6 @@ SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,15}$")
 #: Web addresses are personal when they name a user before the host or as a home folder.
 PERSONAL_ADDRESS = re.compile(r"[^\s/@<>\"']+@[^\s<>\"'/]+(?:/[^\s<>\"']*)?|[A-Za-z0-9.-]+(?::[0-9]+)?/~[^\s<>\"']+")
 IDENTIFIER = re.compile(r"(?: ?(?:no\.?|number|is))? ?[:=#]? ?[\"']?([A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3}(?![A-Za-z0-9]))?|[A-Za-z0-9][A-Za-z0-9_-]{7,})")
-#: Lower-cases A to Z alone, so that places in a text stay the same.
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 Span = tuple[int, int, int]
 
@@ -63,7 +61,8 @@ def spans(text: str) -> list[Span]:
     """
     out: list[Span] = []
     free = [0] * len(KINDS)
-    for last, (sign, length) in anchors().iter(text.lower() if text.isascii() else text.translate(LOWER)):
+    # Bytes lower-case A to Z alone, so places in the text stay the same.
+    for last, (sign, length) in anchors().iter(text.encode().lower().decode()):
         at = last - length + 1
         if sign == "0":
             if at >= free[1]:
