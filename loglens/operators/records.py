@@ -93,10 +93,14 @@ def unique_records(records: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Line texts seen in two or more rows, with row and position counts.
 
-    Rows are first collapsed per (line, file_id, line_no), so re-delivered
-    copies are combined map-side before the per-line shuffle.
+    Hashes are counted first, combined map-side, and only lines whose hash occurs again
+    go on. Those are collapsed per (line, file_id, line_no), so that a line that a third
+    of all rows hold never meets in one task.
     """
-    per_position = lines.groupBy("line", "file_id", "line_no").agg(F.count(F.lit(1)).alias("c"))
+    hashed = lines.select("line", "file_id", "line_no", F.xxhash64("line").alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("_hash")
+    candidates = hashed.join(again, "_hash", "left_semi")
+    per_position = candidates.groupBy("line", "file_id", "line_no").agg(F.count(F.lit(1)).alias("c"))
     return (
         per_position.groupBy("line")
         .agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_positions"))

@@ -137,7 +137,8 @@ def start_ingest_by_mtime(
     def emit(batch: DataFrame, batch_id: int) -> None:
         passing = batch.groupBy("file_modified_at").agg(F.min("path").alias("path"))
         if batch_id > 0:
-            earlier = results.read_log(batch.sparkSession, seen_dir, schema).where(F.col("batch_id") < batch_id)
+            results.gather(batch.sparkSession, seen_dir, ["file_modified_at"], batch_id)
+            earlier = results.read_changes(batch.sparkSession, seen_dir, schema).where(F.col("batch_id") < batch_id)
             passing = passing.join(earlier, "file_modified_at", "left_anti")
         results.write_batch(passing, seen_dir, batch_id)
         passed = results.read_log(batch.sparkSession, results.batch_folder(seen_dir, batch_id), "path string")
@@ -156,8 +157,11 @@ def read_ingested_by_mtime(spark: SparkSession, output_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ running aggregates
 
 
-def _start_update_log(agg: DataFrame, result_dir: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+def _start_update_log(
+    agg: DataFrame, keys: list[str], result_dir: str, checkpoint_dir: str, available_now: bool, interval: str
+) -> StreamingQuery:
     def emit(batch: DataFrame, batch_id: int) -> None:
+        results.gather(batch.sparkSession, result_dir, keys, batch_id)
         results.write_batch(batch, result_dir, batch_id)
 
     return start_batches(agg, emit, checkpoint_dir, available_now, interval, output_mode="update")
@@ -169,7 +173,7 @@ def start_host_counts(
 ) -> StreamingQuery:
     """Running valid-record count per host; each batch logs the hosts it changed."""
     counts = hosts.host_counts(stream_records(spark, input_dir))
-    return _start_update_log(counts, result_dir, checkpoint_dir, available_now, interval)
+    return _start_update_log(counts, ["dst_host"], result_dir, checkpoint_dir, available_now, interval)
 
 
 def read_host_counts(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -183,7 +187,7 @@ def start_status_counts(
     """Running line count per validation status."""
     statuses = records.classify_lines(stream_lines(spark, input_dir))
     counts = statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    return _start_update_log(counts, result_dir, checkpoint_dir, available_now, interval)
+    return _start_update_log(counts, ["status"], result_dir, checkpoint_dir, available_now, interval)
 
 
 def start_user_sessions(
@@ -198,7 +202,7 @@ def start_user_sessions(
     sessions.
     """
     pieces = sessions.session_pieces(stream_records(spark, input_dir), gap_seconds)
-    return _start_update_log(pieces, result_dir, checkpoint_dir, available_now, interval)
+    return _start_update_log(pieces, ["user_id", "bucket"], result_dir, checkpoint_dir, available_now, interval)
 
 
 def read_user_sessions(
@@ -254,7 +258,7 @@ def start_unique_record_count(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(record_text(*RECORD_FIELDS), DISTINCT_RSD).cast("bigint").alias("unique_records"),
     ).withColumn("key", F.lit(0))
-    return _start_update_log(totals, result_dir, checkpoint_dir, available_now, interval)
+    return _start_update_log(totals, ["key"], result_dir, checkpoint_dir, available_now, interval)
 
 
 def read_unique_record_count(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -277,7 +281,8 @@ def start_windowed_host_counts(
     if watermark:
         timed = timed.withWatermark("event_time", watermark)
     counts = timed.groupBy(F.window("event_time", WINDOW_SLIDE).alias("w"), "dst_host").agg(F.count(F.lit(1)).alias("n"))
-    return _start_update_log(counts.select(F.col("w.start").alias("step"), "dst_host", "n"), result_dir, checkpoint_dir, available_now, interval)
+    steps = counts.select(F.col("w.start").alias("step"), "dst_host", "n")
+    return _start_update_log(steps, ["step", "dst_host"], result_dir, checkpoint_dir, available_now, interval)
 
 
 def read_windowed_host_counts(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -443,7 +448,7 @@ def start_first_file_per_mtime(
         F.count(F.lit(1)).alias("n_files"),
         F.min_by("path", F.struct("arrived_at", "path")).alias("path"),
     )
-    return _start_update_log(first, result_dir, checkpoint_dir, available_now, interval)
+    return _start_update_log(first, ["modified_at"], result_dir, checkpoint_dir, available_now, interval)
 
 
 def read_first_file_per_mtime(spark: SparkSession, result_dir: str) -> DataFrame:

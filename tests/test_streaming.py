@@ -181,6 +181,41 @@ def test_result_logs_replace_replayed_batches_and_keep_latest_values(spark, scra
     assert sorted(tuple(r) for r in results.read_snapshot(spark, folder).collect()) == [("a", 5)]
 
 
+def test_gathered_logs_keep_every_latest_value(spark, scratch_dir, monkeypatch):
+    from loglens.streaming import results
+
+    monkeypatch.setattr(results, "GATHER_EVERY", 3)
+    folder = os.path.join(scratch_dir, "log")
+    latest = {}
+    for batch_id in range(8):
+        rows = [("every", batch_id), (f"only {batch_id}", batch_id), (None, -batch_id)]
+        latest.update(rows)
+        results.gather(spark, folder, ["k"], batch_id)
+        results.write_batch(spark.createDataFrame(rows, "k string, n long"), folder, batch_id)
+        assert dict(map(tuple, results.read_latest(spark, folder, ["k"]).collect())) == latest
+    os.makedirs(os.path.join(folder, "_gathered", "99-cut-short"))
+    assert dict(map(tuple, results.read_latest(spark, folder, ["k"]).collect())) == latest
+    files = results.read_changes(spark, folder).inputFiles()
+    assert not any(f"batch_id={b}/" in f for f in files for b in range(6))
+
+
+def test_long_streams_remember_times_and_counts_of_gathered_batches(spark, scratch_dir, monkeypatch):
+    from loglens.streaming import results
+
+    monkeypatch.setattr(results, "GATHER_EVERY", 2)
+    root, out, ckpt, res, rckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt", "res", "rckpt"))
+    t = int(time.time()) - 1000
+    for k, shared in enumerate([0, 1, 2, 3, 3]):
+        _put(root, f"{k}.log", [LINE.format(s=k, u=k, host=f"h{k % 2}")], t + shared)
+    for _ in range(2):
+        jobs.start_ingest_by_mtime(spark, root, out, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+        jobs.start_host_counts(spark, root, res, rckpt, available_now=True).awaitTermination()
+        _put(root, "again.log", [LINE.format(s=9, u=9, host="h0")], t)
+    passed = {r["path"] for r in jobs.read_ingested_by_mtime(spark, out).collect()}
+    assert {"0.log", "1.log", "2.log"} < passed and len(passed) == 4 and "again.log" not in passed
+    assert sorted(tuple(r) for r in jobs.read_host_counts(spark, res).collect()) == [("h0", 4), ("h1", 2)]
+
+
 def test_late_records_in_one_batch_follow_file_order(spark, scratch_dir):
     root, res, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "res", "ckpt"))
     t = time.time() - 1000
