@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.staging import free_name
+from loglens.llm.staging import among, free_name
 
 #: An address: scheme, perhaps a user, the host, perhaps a port, then the path.
 ADDRESS = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)"
@@ -49,8 +49,9 @@ def listed_captures(captures: DataFrame, entries: DataFrame, url_column: str = "
     labels = F.split("_host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     page = F.when(F.col("_path") != "", F.array(F.concat("_host", F.lower("_path")))).otherwise(F.array().cast("array<string>"))
-    named = addresses.withColumn("name", F.explode(F.concat(domains, page)))
     held = intervals(entries)
+    # Most names are on no list, above all the top-level domains that many addresses share.
+    named = among(addresses.withColumn("name", F.explode(F.concat(domains, page))), held, "name")
     asked = named.select("name", "_day").distinct()
     active = asked.join(held, (asked["name"] == held["name"]) & (F.col("_day") >= F.col("since")) & (F.col("until").isNull() | (F.col("_day") < F.col("until")))).select(asked["name"], "_day", "list")
     found = named.join(active, ["name", "_day"]).groupBy("_host", "_path", "_day").agg(F.sort_array(F.collect_set("list")).alias("_lists"))
