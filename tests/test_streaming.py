@@ -1,6 +1,7 @@
 """Streaming jobs on small landing trees: restarts, late files, appends and batching."""
 
 import datetime as dt
+import gzip
 import os
 import time
 
@@ -74,6 +75,18 @@ def test_batches_hold_at_most_the_file_limit(spark, scratch_dir):
     assert sizes == [4, 4, 1]
 
 
+def test_batch_sizes_count_files_without_reading_them(spark, scratch_dir):
+    root, result = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "sizes")
+    now = time.time()
+    for k in range(3):
+        _put(root, f"{k}.log", ["a line", "another"], now - 50 + k)
+    _put(root, "empty.log", [], now - 40)
+    with open(os.path.join(root, "no-lines.log.gz"), "wb") as fh:
+        fh.write(gzip.compress(b""))
+    jobs.start_batch_sizes(spark, root, result, os.path.join(scratch_dir, "ckpt"), files_per_batch=3).awaitTermination()
+    assert sorted(tuple(r) for r in jobs.read_batch_sizes(spark, result).collect()) == [(0, 3), (1, 1)]
+
+
 def test_ingest_by_time_passes_one_file_per_time(spark, scratch_dir):
     root, out, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt"))
     t = time.time() - 1000
