@@ -148,6 +148,14 @@ def test_preview_keeps_the_printed_rows(spark, scratch_dir, capsys):
     assert shown == [f"2024-01-01 00:00:{s:02d},192.0.2.1,u{s},198.51.100.1,a,/p" for s in range(10)]
 
 
+def test_previews_are_made_without_python_tasks(spark):
+    batch = spark.range(30, numPartitions=3).selectExpr("cast(id as string) as record").where("record > '1'")
+    head = jobs.first_records(batch, 12)
+    assert "ExistingRDD" not in head._jdf.queryExecution().executedPlan().toString()
+    assert [r["record"] for r in head.collect()] == [str(k) for k in range(2, 14)]
+    assert jobs.first_records(batch.where("false"), 12).collect() == []
+
+
 def test_top_hosts_follow_a_host_that_rises_over_batches(spark, scratch_dir):
     root = os.path.join(scratch_dir, "in")
     res, ckpt = os.path.join(scratch_dir, "res"), os.path.join(scratch_dir, "ckpt")
