@@ -307,6 +307,12 @@ def test_running_results_add_up_across_a_restart(spark, scratch_dir):
     assert sorted(r["user_id"] for r in found) == ["u1", "u2"]
 
 
+def test_new_files_are_looked_up_in_few_tasks(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "in"))
+    jobs.stream_lines(spark, os.path.join(scratch_dir, "in"))
+    assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) < 1000
+
+
 def test_redelivered_positions_and_shared_times_pass_once(spark, scratch_dir):
     lines, files = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "files")
     table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
