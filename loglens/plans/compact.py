@@ -20,17 +20,21 @@ Usage: ``spark-submit loglens/plans/compact.py INPUT_DIR OUTPUT_DIR [N] [--order
 from __future__ import annotations
 
 import logging
+import math
 import sys
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.ranking import number_file_lines
 from loglens.session import build_session
-from loglens.sinks.targets import replace_folder
+from loglens.sinks.targets import filesystem, replace_folder, replace_with_files
 from loglens.sources.files import positioned_lines, scan_text, top_level_lines
 
 DEFAULT_OUTPUTS = 4
+#: Input that one task sorts.
+SORTED_BYTES = 128 << 20
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +64,22 @@ def compact_files_ordered(
     started = time.monotonic()
     lines = top_level_lines(spark, input_dir)
     keys = ["file", "block", "row"]
-    ordered = lines.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    replace_folder(ordered.select("line"), output_dir, "text", inputs=[input_dir])
+    fs, folder = filesystem(spark, input_dir)
+    parts = math.ceil(fs.getContentSummary(folder).getLength() / SORTED_BYTES)
+
+    def in_order(count: int) -> DataFrame:
+        return lines.repartitionByRange(count, *keys).sortWithinPartitions(*keys).select("line")
+
+    def outputs(scratch: str) -> list[DataFrame]:
+        in_order(parts).write.parquet(scratch)
+        stored = sorted(spark.read.parquet(scratch).inputFiles(), key=lambda name: name.rsplit("/", 1)[-1])
+        shares = [stored[k * len(stored) // n : (k + 1) * len(stored) // n] for k in range(n)]
+        return [reduce(DataFrame.union, [spark.read.schema("line string").parquet(name) for name in share]).coalesce(1) for share in shares if share]
+
+    if parts > n:
+        replace_with_files(spark, outputs, output_dir, "text", inputs=[input_dir])
+    else:
+        replace_folder(in_order(n), output_dir, "text", inputs=[input_dir])
     elapsed = time.monotonic() - started
     log.info("merged %s into %s (ordered) in %.3f s", input_dir, output_dir, elapsed)
     return elapsed

@@ -110,3 +110,20 @@ def test_ordered_compaction_and_single_file(spark, scratch_dir):
     compact.merge_to_single_file(spark, root, out)
     assert len(_parts(out)) == 1
     assert open(os.path.join(out, _parts(out)[0]), encoding="utf-8").read() == "".join(x + "\n" for x in want)
+
+
+def _many_sorted_parts(spark, scratch_dir, monkeypatch, n):
+    """Compact eight files in order with room for few lines per sorting task; the lines of each output, and those wanted."""
+    monkeypatch.setattr(compact, "SORTED_BYTES", 8)
+    root, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    expected = _eight_files(root)
+    for _ in range(2):
+        compact.compact_files_ordered(spark, root, out, n)
+    assert not [name for name in os.listdir(out) if "drafts" in name]
+    outputs = [open(os.path.join(out, name), encoding="utf-8").read().splitlines() for name in _parts(out)]
+    return outputs, [x for name in sorted(expected) for x in expected[name]]
+
+
+def test_a_single_file_is_written_from_many_sorted_parts(spark, scratch_dir, monkeypatch):
+    outputs, want = _many_sorted_parts(spark, scratch_dir, monkeypatch, 1)
+    assert outputs == [want]
