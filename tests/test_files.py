@@ -127,3 +127,9 @@ def _many_sorted_parts(spark, scratch_dir, monkeypatch, n):
 def test_a_single_file_is_written_from_many_sorted_parts(spark, scratch_dir, monkeypatch):
     outputs, want = _many_sorted_parts(spark, scratch_dir, monkeypatch, 1)
     assert outputs == [want]
+
+
+def test_ordered_files_are_written_from_many_sorted_parts(spark, scratch_dir, monkeypatch):
+    outputs, want = _many_sorted_parts(spark, scratch_dir, monkeypatch, 3)
+    assert len(outputs) == 3 and min(map(len, outputs)) > 0
+    assert sum(outputs, []) == want
