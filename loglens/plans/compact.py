@@ -6,8 +6,9 @@ output line ends with a newline, so lines of input files without a final
 newline are never fused. A target is replaced once its successor is complete;
 one that overlaps the input is refused.
 
-* ``compact_files``: at most ``n`` outputs, lines in any order. Input splits
-  are merged with ``coalesce``, so no shuffle happens.
+* ``compact_files``: at most ``n`` outputs, lines in any order. Many tasks read the
+  files and deal their lines to the outputs, so a writing task reads its share only,
+  compressed.
 * ``compact_files_ordered``: at most ``n`` outputs whose concatenation in
   name order is the input files in name order (UTF-8 bytes), each in line
   order. Lines are range-partitioned on (file, split, position) and sorted
@@ -48,7 +49,7 @@ def compact_files(spark: SparkSession, input_dir: str, output_dir: str, n: int =
     """Merge into at most ``n`` files; returns the elapsed time in seconds."""
     _check(n)
     started = time.monotonic()
-    merged = top_level_lines(spark, input_dir).select("line").coalesce(n)
+    merged = top_level_lines(spark, input_dir).select("row", "line").repartition(n, "row").select("line")
     replace_folder(merged, output_dir, "text", inputs=[input_dir])
     elapsed = time.monotonic() - started
     log.info("compacted %s into %s in %.3f s", input_dir, output_dir, elapsed)

@@ -112,6 +112,16 @@ def test_ordered_compaction_and_single_file(spark, scratch_dir):
     assert open(os.path.join(out, _parts(out)[0]), encoding="utf-8").read() == "".join(x + "\n" for x in want)
 
 
+def test_lines_of_one_file_are_dealt_to_all_outputs(spark, scratch_dir):
+    root, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    os.makedirs(root)
+    with open(os.path.join(root, "one"), "w", encoding="utf-8") as fh:
+        fh.writelines(f"line {k}\n" for k in range(4000))
+    compact.compact_files(spark, root, out, 4)
+    sizes = [len(open(os.path.join(out, n), encoding="utf-8").readlines()) for n in _parts(out)]
+    assert len(sizes) == 4 and min(sizes) > 500 and sum(sizes) == 4000
+
+
 def _many_sorted_parts(spark, scratch_dir, monkeypatch, n):
     """Compact eight files in order with room for few lines per sorting task; the lines of each output, and those wanted."""
     monkeypatch.setattr(compact, "SORTED_BYTES", 8)
