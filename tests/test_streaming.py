@@ -5,6 +5,8 @@ import gzip
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from loglens.streaming import jobs
 
 # Log lines and files in these tests are made up for the tests.
@@ -307,6 +309,18 @@ def test_running_results_add_up_across_a_restart(spark, scratch_dir):
     assert sorted(r["user_id"] for r in found) == ["u1", "u2"]
 
 
+def test_windows_are_made_from_steps_without_being_shuffled(spark):
+    # Steps made up for the test: at and across the edge of an hour, close together and far apart.
+    seconds = [3560, 3572, 3598, 3600, 3602, 3630, 7199 - 1, 7200, 90000, -2]
+    steps = spark.createDataFrame([(s, h, s % 7 + 1) for s in seconds for h in ("a", "b")], "s long, dst_host string, n long")
+    steps = steps.select(F.timestamp_seconds("s").alias("step"), "dst_host", "n")
+    windows = steps.groupBy(F.window("step", "30 seconds", "2 seconds").alias("w"), "dst_host").agg(F.sum("n").alias("n"))
+    made = jobs.windows_from_steps(steps)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, made.collect())) == sorted(map(tuple, windows.select("w.start", "w.end", "dst_host", "n").collect()))
+    assert plan.count("Exchange") == 1 and plan.index("Generate explode(sequence") < plan.index("Exchange")
+
+
 def test_new_files_are_looked_up_in_few_tasks(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "in"))
     jobs.stream_lines(spark, os.path.join(scratch_dir, "in"))
