@@ -80,14 +80,16 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every visible, non-empty file under ``root`` at any depth: ``path``, ``size``, ``modified_at``.
 
     File contents are never read: only listing columns are selected, which
-    the binary-file source prunes. A missing root raises an error.
+    the binary-file source prunes. A missing root raises an error. The number of tasks
+    follows the session's cores, not the files, as a task has little to do for a file.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return listing.where(F.col("length") > 0).select(
+    files = listing.where(F.col("length") > 0).select(
         relative_to("path", root).alias("path"),
         F.col("length").cast("bigint").alias("size"),
         F.col("modificationTime").alias("modified_at"),
     )
+    return files.coalesce(4 * spark.sparkContext.defaultParallelism)
 
 
 def file_count(spark: SparkSession, root: str) -> DataFrame:

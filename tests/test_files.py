@@ -36,6 +36,20 @@ def test_inventory_lists_visible_non_empty_files(spark, tree):
     assert files.file_count(spark, tree).collect()[0]["n_files"] == 3
 
 
+def test_inventory_tasks_do_not_grow_with_the_files(spark, scratch_dir):
+    root, most = os.path.join(scratch_dir, "many"), 4 * spark.sparkContext.defaultParallelism
+    for k in range(most + 8):
+        _write(os.path.join(root, f"{k}.log"), "x\n")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        listing = files.file_inventory(spark, root)
+        assert listing.rdd.getNumPartitions() <= most
+        assert listing.count() == most + 8
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
 def test_file_lines_split_on_every_terminator_and_decompress(spark, tree):
     got = sorted((r["path"], r["line"]) for r in files.file_lines(spark, tree).collect())
     assert got == [
