@@ -106,6 +106,18 @@ def test_ingest_by_time_passes_one_file_per_time(spark, scratch_dir):
     assert all(len(v) == (2 if p == "y.log" else 1) for p, v in got.items())
 
 
+def test_ingest_by_time_writes_fewer_files_than_it_reads(spark, scratch_dir):
+    root, out, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt"))
+    names = [f"d/{k}+ %41\t.log" for k in range(40)]
+    for k, name in enumerate(names):
+        _put(root, name, [LINE.format(s=k, u=k, host="a\tb")], 1_700_000_000 + k)
+    jobs.start_ingest_by_mtime(spark, root, out, ckpt, available_now=True).awaitTermination()
+    got = {r["path"]: r["record"] for r in jobs.read_ingested_by_mtime(spark, out).collect()}
+    assert got == {name: f"2024-01-01 00:00:{k:02d},192.0.2.1,u{k},198.51.100.1,a\tb,/p" for k, name in enumerate(names)}
+    written = [f for _, _, found in os.walk(out) for f in found if f.startswith("part-")]
+    assert 0 < len(written) < len(names) / 2
+
+
 def test_late_records_use_the_previous_files_watermark(spark, scratch_dir):
     root, res, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "res", "ckpt"))
     os.makedirs(root)
