@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions import records as R
 from loglens.operators.records import with_event_time, with_fields
 from loglens.streaming import results
-from loglens.streaming.jobs import LATE_DELAY_SECONDS, MICRO_BATCH_INTERVAL, file_watermarks, start_batches
+from loglens.streaming.jobs import LATE_DELAY_SECONDS, MICRO_BATCH_INTERVAL, file_watermarks, read_once, start_batches
 from loglens.streaming.sources import stream_lines
 
 #: Fields of a line, by 0-based index, that hold its traffic.
@@ -74,7 +74,7 @@ def start_usage_records(
         results.write_batch(sessions.where(~over), open_dir, batch_id)
         results.write_batch(sessions.where(over), result_dir, batch_id)
 
-    return start_batches(with_traffic(stream_lines(spark, input_dir)), emit, checkpoint_dir, available_now, interval)
+    return start_batches(with_traffic(stream_lines(spark, input_dir)), read_once(emit), checkpoint_dir, available_now, interval)
 
 
 def read_usage_records(spark: SparkSession, result_dir: str, checkpoint_dir: str | None = None) -> DataFrame:

@@ -40,6 +40,16 @@ def test_sessions_are_issued_once_they_are_over(spark, scratch_dir):
     assert usage.read_usage_records(spark, result, ckpt).count() == 6
 
 
+def test_a_batch_is_read_once(spark, scratch_dir):
+    live = Path(scratch_dir, "live")
+    live.mkdir()
+    live.joinpath("a.log").write_text(line(0, "ann") + line(1, "bob") + line(2, "ann"))
+    files = spark.createDataFrame([("a.log", NOON)], "path string, arrived_at timestamp")
+    query = usage.start_usage_records(spark, str(live), files, f"{scratch_dir}/result", f"{scratch_dir}/ckpt", available_now=True)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3
+
+
 def test_overdue_files_are_reported_whatever_stream_is_ahead(spark, scratch_dir):
     announced, delivered, result, ckpt = (f"{scratch_dir}/{name}" for name in ("announced", "delivered", "result", "ckpt"))
     at = lambda minute: None if minute is None else NOON + dt.timedelta(minutes=minute)
