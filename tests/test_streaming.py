@@ -50,6 +50,35 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert [r.split(",")[4] for r in added] == ["c.example", "old.example"]
 
 
+def test_shared_ingest_reads_every_file_once_in_batches_of_several_streams(spark, scratch_dir):
+    root, out, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt"))
+    now = time.time()
+    names = ["log-0.csv", "log-1.csv", "sub/log-1.csv", "log-9.csv", "log-Z.csv", "a", "7.csv", ".csv", "8csv", "log-ü.csv", "log-^.csv", "log-].csv", "x y,{z}.json"]
+    runs = [names[:6], names[6:] + ["late/log-0.csv"]]
+    for k, run in enumerate(runs):
+        for name in run:
+            _put(root, name, [LINE.format(s=1, u=1, host=name.replace(",", ";"))], now - 100 + k)
+        for query in jobs.start_shared_ingest(spark, root, out, ckpt, available_now=True, preview_rows=0, max_files_per_trigger=1):
+            query.awaitTermination()
+    visible = [name for run in runs for name in run if name != ".csv"]
+    assert sorted(r.split(",")[4] for r in _records(spark, out)) == sorted(name.replace(",", ";") for name in visible)
+    batches = [(share, b) for share in os.listdir(out) for b in os.listdir(os.path.join(out, share)) if b.startswith("batch_id=")]
+    assert len(batches) == len(visible)
+    assert len({share for share, _ in batches}) >= 3
+
+
+def test_shared_ingest_writes_a_batch_of_small_files_from_one_task(spark, scratch_dir):
+    root, out, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt"))
+    for k in range(4):
+        _put(root, f"{k}/log-1.csv", [LINE.format(s=k, u=k, host="a.example")], time.time() - 100 + k)
+    for query in jobs.start_shared_ingest(spark, root, out, ckpt, available_now=True, preview_rows=0, max_files_per_trigger=4):
+        query.awaitTermination()
+    parts = [name for _, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    assert len(_records(spark, out)) == 4
+    assert len(parts) == 1
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_running_host_counts_and_top_hosts_across_restarts(spark, scratch_dir):
     root = os.path.join(scratch_dir, "in")
     now = time.time()
